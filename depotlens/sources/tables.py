@@ -12,45 +12,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
+_TS, _DT = T.TimestampType(), T.DateType()
+_MAP = T.MapType(T.StringType(), T.StringType())
+
 # Declared columns of the raw tables, in load order (parents before children).
-RAW_SCHEMAS: dict[str, str] = {
-    "zip_geo": "geolocation_zip_code_prefix bigint, geolocation_lat double, geolocation_lng double, "
-               "geolocation_city string, geolocation_state string",
-    "shoppers": "customer_id string, customer_unique_id string, customer_zip_code_prefix bigint, "
-                "customer_city string, customer_state string",
-    "merchants": "seller_id string, seller_zip_code_prefix bigint, seller_city string, seller_state string",
-    "catalog_products": "product_id string, product_category_name string, product_name_lenght int, "
-                        "product_description_lenght int, product_photos_qty int, product_weight_g double, "
-                        "product_length_cm double, product_height_cm double, product_width_cm double",
-    "warehouse_sites": "warehouse_id string, city string, latitude double, longitude double, "
-                       "capacity_units bigint, operating_cost_per_unit double, network string",
-    "supplier_master": "supplier_id string, supplier_name string, lead_time_days double, "
-                       "lead_time_std_days double, reliability double, capacity_units bigint, "
-                       "unit_cost double, moq bigint",
-    "order_headers": "order_id string, customer_id string, order_status string, "
-                     "order_purchase_timestamp timestamp, order_approved_at timestamp, "
-                     "order_delivered_carrier_date timestamp, order_delivered_customer_date timestamp, "
-                     "order_estimated_delivery_date timestamp",
-    "order_lines": "order_id string, order_item_id int, product_id string, seller_id string, "
-                   "shipping_limit_date timestamp, price double, freight_value double",
-    "supplier_links": "supplier_id string, product_id string",
-    "po_lines": "po_id string, supplier_id string, product_id string, quantity bigint, unit_cost double, "
-                "status string, created_at timestamp",
-    "stock_snapshots": "snapshot_date date, warehouse_id string, product_id string, on_hand bigint, "
-                       "reserved bigint",
-    "supply_events": "event_id string, event_type string, occurred_at timestamp, entity_id string, "
-                     "payload map<string,string>",
+RAW_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
+    "zip_geo": [("geolocation_zip_code_prefix", _L), ("geolocation_lat", _D), ("geolocation_lng", _D),
+                ("geolocation_city", _S), ("geolocation_state", _S)],
+    "shoppers": [("customer_id", _S), ("customer_unique_id", _S), ("customer_zip_code_prefix", _L),
+                 ("customer_city", _S), ("customer_state", _S)],
+    "merchants": [("seller_id", _S), ("seller_zip_code_prefix", _L), ("seller_city", _S), ("seller_state", _S)],
+    "catalog_products": [("product_id", _S), ("product_category_name", _S), ("product_name_lenght", _I),
+                         ("product_description_lenght", _I), ("product_photos_qty", _I),
+                         ("product_weight_g", _D), ("product_length_cm", _D), ("product_height_cm", _D),
+                         ("product_width_cm", _D)],
+    "warehouse_sites": [("warehouse_id", _S), ("city", _S), ("latitude", _D), ("longitude", _D),
+                        ("capacity_units", _L), ("operating_cost_per_unit", _D), ("network", _S)],
+    "supplier_master": [("supplier_id", _S), ("supplier_name", _S), ("lead_time_days", _D),
+                        ("lead_time_std_days", _D), ("reliability", _D), ("capacity_units", _L),
+                        ("unit_cost", _D), ("moq", _L)],
+    "order_headers": [("order_id", _S), ("customer_id", _S), ("order_status", _S),
+                      ("order_purchase_timestamp", _TS), ("order_approved_at", _TS),
+                      ("order_delivered_carrier_date", _TS), ("order_delivered_customer_date", _TS),
+                      ("order_estimated_delivery_date", _TS)],
+    "order_lines": [("order_id", _S), ("order_item_id", _I), ("product_id", _S), ("seller_id", _S),
+                    ("shipping_limit_date", _TS), ("price", _D), ("freight_value", _D)],
+    "supplier_links": [("supplier_id", _S), ("product_id", _S)],
+    "po_lines": [("po_id", _S), ("supplier_id", _S), ("product_id", _S), ("quantity", _L), ("unit_cost", _D),
+                 ("status", _S), ("created_at", _TS)],
+    "stock_snapshots": [("snapshot_date", _DT), ("warehouse_id", _S), ("product_id", _S), ("on_hand", _L),
+                        ("reserved", _L)],
+    "supply_events": [("event_id", _S), ("event_type", _S), ("occurred_at", _TS), ("entity_id", _S),
+                      ("payload", _MAP)],
 }
 
 # The twelve raw tables of the supply-chain domain.
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
 # The eleven tables loaded as core tables (the event log is streamed instead).
 CORE_TABLES: tuple[str, ...] = tuple(t for t in RAW_TABLES if t != "supply_events")
 
 
 def schema_of(name: str) -> T.StructType:
-    return T.StructType.fromDDL(RAW_SCHEMAS[name])
+    return T.StructType([T.StructField(n, t, True) for n, t in RAW_COLUMNS[name]])
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,7 +79,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (a plain Parquet scan plus casts)."""
     df = spark.read.parquet(table_path(data_dir, name))
-    if name in RAW_SCHEMAS:
+    if name in RAW_COLUMNS:
         return conform(df, schema_of(name))
     return df
 
