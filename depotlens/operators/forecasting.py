@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.demand import FEATURES
 
-# Candidate regressors: (name, parameters).
+# Candidate regressors: (name, parameters). Absolute loss fits the WAPE the
+# candidates are compared on; daily demand counts are small and skewed.
 REGRESSORS = [
-    ("GBT Regressor", {"maxIter": 60, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.8}),
-    ("GBT Regressor (shallow)", {"maxIter": 120, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8}),
+    ("GBT Regressor", {"maxIter": 30, "maxDepth": 4, "stepSize": 0.2, "lossType": "absolute"}),
 ]
 
 

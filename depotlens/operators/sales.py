@@ -240,3 +240,41 @@ SELECT r.product_id, CAST(h.horizon_days AS INTEGER) AS horizon_days, AVG(r.dema
 FROM r JOIN h ON r.rn <= h.horizon_days
 GROUP BY r.product_id, h.horizon_days
 """
+
+
+# Event types that belong to an order's shipment timeline.
+ORDER_EVENT_TYPES = ("new_order", "shipment_dispatch", "shipment_delay")
+
+
+def shipment_timeline(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Per order: trimmed lower-case status and its order and shipment events in time order.
+
+    Events are de-duplicated by event_id and grouped per order id before the
+    join, so the join moves one row per order.
+    """
+    ev = (events.where(F.col("event_type").isin(*ORDER_EVENT_TYPES) & F.col("entity_id").isNotNull())
+          .dropDuplicates(["event_id"])
+          .select(F.col("entity_id").alias("order_id"),
+                  F.struct(F.col("occurred_at").isNull().alias("k0"), F.col("occurred_at").alias("k1"),
+                           F.col("event_id").alias("k2"), F.col("event_type").alias("k3")).alias("e")))
+    per_order = ev.groupBy("order_id").agg(F.array_sort(F.collect_list("e")).alias("__e"))
+    timeline = F.transform(F.coalesce(F.col("__e"), F.array()), lambda x: F.struct(
+        x["k2"].alias("event_id"), x["k3"].alias("event_type"), x["k1"].alias("occurred_at")))
+    return (orders.select("order_id", F.lower(F.trim("order_status")).alias("order_status"))
+            .join(per_order, "order_id", "left")
+            .select("order_id", "order_status", F.size(timeline).cast("int").alias("event_count"),
+                    timeline.alias("events")))
+
+
+SHIPMENT_TIMELINE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_status FROM order_headers),
+e AS (SELECT DISTINCT ON (event_id) * FROM supply_events
+      WHERE event_type IN ('new_order', 'shipment_dispatch', 'shipment_delay') AND entity_id IS NOT NULL
+      ORDER BY event_id),
+g AS (SELECT entity_id, LIST({'event_id': event_id, 'event_type': event_type, 'occurred_at': occurred_at}
+                             ORDER BY occurred_at NULLS LAST, event_id COLLATE "binary") AS events
+      FROM e GROUP BY entity_id)
+SELECT o.order_id, LOWER(TRIM(o.order_status)) AS order_status, CAST(COALESCE(LEN(g.events), 0) AS INTEGER)
+         AS event_count, COALESCE(g.events, []) AS events
+FROM o LEFT JOIN g ON o.order_id = g.entity_id
+"""

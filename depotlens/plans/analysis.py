@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators import analysis as ops
 from depotlens.operators import profile as prof
+from depotlens.session import checkpoint_dir
 from depotlens.sources.tables import RAW_TABLES, SupplyTables
 
 # Tables whose text columns are profiled for top values and types.
@@ -61,11 +62,13 @@ def column_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.semantic_roles(column_facts(spark, data_dir).cache())
+    return prof.semantic_roles(column_facts(spark, data_dir))
 
 
 def analysis_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = column_facts(spark, data_dir).cache()
+    # one row per column: a small table, materialised once for its two uses
+    checkpoint_dir(spark)
+    facts = column_facts(spark, data_dir).checkpoint()
     return prof.capabilities(facts, prof.semantic_roles(facts))
 
 

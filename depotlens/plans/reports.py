@@ -16,7 +16,7 @@ from depotlens.operators.delivery import delivered_orders
 from depotlens.plans import planning, stockout
 from depotlens.plans.demand import split_rows
 from depotlens.plans.inventory import newest_stock
-from depotlens.session import output_path
+from depotlens.session import checkpoint_dir, output_path
 from depotlens.sources.tables import RAW_TABLES, SupplyTables
 
 
@@ -107,7 +107,9 @@ def analyzer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     its availability and the reason when unavailable."""
     t = SupplyTables(spark, data_dir)
     frames = {n: t.raw(n) for n in RAW_TABLES}
-    facts = prof.union_all([prof.column_facts(df, n) for n, df in frames.items()]).cache()
+    # one row per column: a small table, materialised once for its several uses
+    checkpoint_dir(spark)
+    facts = prof.union_all([prof.column_facts(df, n) for n, df in frames.items()]).checkpoint()
     roles = prof.semantic_roles(facts)
     caps = prof.capabilities(facts, roles)
     overview = prof.union_all([prof.overview_kpis(df, n) for n, df in frames.items()])

@@ -55,3 +55,8 @@ def recent_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.horizon_demand_estimate(demand_rows(spark, data_dir))
+
+
+def shipment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = SupplyTables(spark, data_dir)
+    return ops.shipment_timeline(t.orders(), t.events())

@@ -1,9 +1,9 @@
 """Load raw files as core tables: declared schema, bad values as null, exact copies
-dropped, overwrite in dependency order, row counts observed while writing."""
+dropped, overwrite in dependency order, row counts per table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions.reshape import comparable
@@ -22,14 +22,14 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def load_core_table(spark: SparkSession, data_dir: str, name: str, target: str) -> tuple[int, int]:
     """Write one core table (overwrite) and return (rows read, rows written).
 
-    Both counts come from ``Observation`` metrics collected during the single
-    write job, so the input is scanned once.
+    Both counts are column-free scans: Parquet answers them from row-group
+    metadata, so neither re-reads the data.
     """
-    read_obs, written_obs = Observation(f"read_{name}"), Observation(f"written_{name}")
-    raw = read_table(spark, data_dir, name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    core = distinct_rows(raw).observe(written_obs, F.count(F.lit(1)).alias("rows"))
-    core.write.mode("overwrite").parquet(target)
-    return int(read_obs.get["rows"]), int(written_obs.get["rows"])
+    raw = read_table(spark, data_dir, name)
+    distinct_rows(raw).write.mode("overwrite").parquet(target)
+    rows_read = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").count()
+    rows_written = spark.read.parquet(target).count()
+    return int(rows_read), int(rows_written)
 
 
 def ingest_core_tables(spark: SparkSession, data_dir: str, target_root: str,

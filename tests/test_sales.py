@@ -40,3 +40,14 @@ def test_small_orders(spark):
     demand = ops.daily_product_demand(orders, lines).collect()
     assert sorted((str(r.date), r.product_id, r.demand) for r in demand) == [
         ("2024-01-01", "p1", 1), ("2024-01-03", "p1", 1)]
+
+
+def test_shipment_timeline(spark, any_dir):
+    got = {r.order_id: r for r in jobs.shipment_timeline(spark, any_dir).collect()}
+    want = duck(any_dir).sql(ops.SHIPMENT_TIMELINE_SQL).fetchall()
+    assert len(got) == len(want)
+    for order_id, status, count, events in want:
+        row = got[order_id]
+        assert (row.order_status, row.event_count) == (status, count)
+        assert [e.event_id for e in row.events] == [e["event_id"] for e in events]
+        assert [e.occurred_at for e in row.events] == [e["occurred_at"] for e in events]
