@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotlens.functions.quantiles import exact_percentiles
 from depotlens.functions.stats import adjusted_kurtosis, adjusted_skewness
 from depotlens.functions.text import norm_upper_or_unknown
 
@@ -31,8 +32,9 @@ def descriptive_statistics(values: DataFrame) -> DataFrame:
     stats = values.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"), F.var_samp("x").alias("variance"),
         (F.max("x") - F.min("x")).alias("range"),
-        F.percentile("x", [0.25, 0.75]).alias("__q"),
         F.skewness("x").alias("__g1"), F.kurtosis("x").alias("__g2"), F.stddev_pop("x").alias("__sd"))
+    quart = exact_percentiles(values, KEY, "x", [0.25, 0.75]).select(*KEY, F.array("p0", "p1").alias("__q"))
+    stats = stats.join(quart, KEY, "inner")
     mode = (values.groupBy(*KEY, "x").agg(F.count(F.lit(1)).alias("__c"))
             .groupBy(*KEY).agg(F.min_by("x", F.struct((-F.col("__c")).alias("c"), F.col("x"))).alias("mode")))
     varies = F.col("__sd") > 0
@@ -49,11 +51,14 @@ ROBUST_SCALE, ROBUST_CUTOFF, STANDARD_CUTOFF, IQR_FACTOR = 0.6745, 3.5, 3.0, 1.5
 def outlier_summary(values: DataFrame, min_values: int = 3) -> DataFrame:
     """Bounds and counts per column for the IQR rule, robust z-score (MAD) and standard z-score."""
     base = values.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("values"), F.percentile("x", [0.25, 0.5, 0.75]).alias("__q"),
-        F.avg("x").alias("__mean"), F.stddev_samp("x").alias("__std")).where(F.col("values") >= min_values)
+        F.count(F.lit(1)).alias("values"), F.avg("x").alias("__mean"),
+        F.stddev_samp("x").alias("__std")).where(F.col("values") >= min_values)
+    quart = exact_percentiles(values, KEY, "x", [0.25, 0.5, 0.75]).select(
+        *KEY, F.array("p0", "p1", "p2").alias("__q"))
+    base = base.join(quart, KEY, "inner")
     med = base.select(*KEY, F.col("__q")[1].alias("__m"))
-    mad = (values.join(F.broadcast(med), KEY, "inner").groupBy(*KEY)
-           .agg(F.percentile(F.abs(F.col("x") - F.col("__m")), 0.5).alias("__mad")))
+    dev = values.join(F.broadcast(med), KEY, "inner").select(*KEY, F.abs(F.col("x") - F.col("__m")).alias("d"))
+    mad = exact_percentiles(dev, KEY, "d", [0.5]).select(*KEY, F.col("p0").alias("__mad"))
     q25, m, q75 = F.col("__q")[0], F.col("__q")[1], F.col("__q")[2]
     iqr = q75 - q25
     bounds = base.join(mad, KEY, "inner").select(
@@ -97,7 +102,8 @@ def median_gap_days(ts: DataFrame) -> DataFrame:
                            .alias("gap")).where(F.col("gap").isNotNull())
     gaps = inner.unionByName(cross)
     span = d.agg(((F.unix_micros(F.max("t")) - F.unix_micros(F.min("t"))) / 86_400_000_000.0).alias("span_days"))
-    return gaps.agg((F.percentile("gap", 0.5) / 86400.0).alias("median_gap_days")).crossJoin(span)
+    median = exact_percentiles(gaps, [], "gap", [0.5]).select((F.col("p0") / 86400.0).alias("median_gap_days"))
+    return median.crossJoin(span)
 
 
 def period_letter(m: Column, span: Column) -> Column:

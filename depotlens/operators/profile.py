@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from depotlens.functions.quantiles import exact_percentiles
 from depotlens.functions.reshape import stack_structs
 from depotlens.operators.quality import duplicate_rows
 
@@ -48,6 +49,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def numeric_long(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, x) for the non-null values of the given numeric columns."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
+                                for c in columns]))
+    return df.select(cells.alias("e")).select("e.column_name", "e.x").where(F.col("x").isNotNull())
+
+
+def column_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact q25, median and q75 per numeric column (one distributed pass over all of them)."""
+    q = exact_percentiles(numeric_long(df, columns), ["column_name"], "x", [0.25, 0.5, 0.75])
+    return q.select("column_name", F.col("p0").alias("__q25"), F.col("p1").alias("__median"),
+                    F.col("p2").alias("__q75"))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Exact per-column profile: nulls, distinct values, numeric statistics, time range."""
     fields = df.schema.fields
@@ -65,11 +80,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         if is_numeric(f):
             x = c.cast("double")
             aggs += [F.min(x).alias(f"__min{i}"), F.max(x).alias(f"__max{i}"), F.avg(x).alias(f"__avg{i}"),
-                     F.stddev_samp(x).alias(f"__std{i}"), F.sum(x).alias(f"__sum{i}"),
-                     F.percentile(x, [0.25, 0.5, 0.75]).alias(f"__q{i}")]
+                     F.stddev_samp(x).alias(f"__std{i}"), F.sum(x).alias(f"__sum{i}")]
             num = {"min": F.col(f"__min{i}"), "max": F.col(f"__max{i}"), "mean": F.col(f"__avg{i}"),
-                   "std": F.col(f"__std{i}"), "median": F.col(f"__q{i}")[1], "q25": F.col(f"__q{i}")[0],
-                   "q75": F.col(f"__q{i}")[2], "sum": F.col(f"__sum{i}")}
+                   "std": F.col(f"__std{i}"), "sum": F.col(f"__sum{i}")}
         times = {}
         if is_time(f):
             ts = c.cast("timestamp")
@@ -79,14 +92,18 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
             F.lit(f.name).alias("column_name"),
             F.col(f"__n{i}").cast("bigint").alias("null_count"),
             (F.col(f"__d{i}") if groupable else F.lit(None)).cast("bigint").alias("distinct_count"),
-            *[num.get(k, null_d).cast("double").alias(k) for k in ("min", "max", "mean", "std", "median", "q25",
-                                                                    "q75", "sum")],
+            *[num.get(k, null_d).cast("double").alias(k) for k in ("min", "max", "mean", "std", "sum")],
             times.get("min_time", null_t).alias("min_time"), times.get("max_time", null_t).alias("max_time")))
     long = stack_structs(df.agg(*aggs), ["__rows"], structs)
+    numeric = [f.name for f in fields if is_numeric(f)]
+    if numeric:
+        long = long.join(column_quartiles(df, numeric), "column_name", "left")
+    else:
+        long = long.select("*", null_d.alias("__q25"), null_d.alias("__median"), null_d.alias("__q75"))
     pct = F.when(F.col("__rows") > 0, 100.0 * F.col("null_count") / F.col("__rows")).otherwise(F.lit(0.0))
     return long.select(F.lit(table_name).alias("table_name"), "column_name", "null_count", pct.alias("null_pct"),
-                       "distinct_count", "min", "max", "mean", "std", "median", "q25", "q75", "sum", "min_time",
-                       "max_time")
+                       "distinct_count", "min", "max", "mean", "std", F.col("__median").alias("median"),
+                       F.col("__q25").alias("q25"), F.col("__q75").alias("q75"), "sum", "min_time", "max_time")
 
 
 def string_cells(df: DataFrame) -> DataFrame:
@@ -140,13 +157,13 @@ def numeric_kpis(df: DataFrame, table_name: str) -> DataFrame | None:
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"__c{i}"), F.sum(x).alias(f"__s{i}"), F.avg(x).alias(f"__a{i}"),
-                 F.percentile(x, 0.5).alias(f"__m{i}"), F.min(x).alias(f"__lo{i}"), F.max(x).alias(f"__hi{i}")]
+                 F.min(x).alias(f"__lo{i}"), F.max(x).alias(f"__hi{i}")]
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"__c{i}").cast("bigint").alias("count"),
                         F.col(f"__s{i}").alias("sum"), F.col(f"__a{i}").alias("mean"),
-                        F.col(f"__m{i}").cast("double").alias("median"), F.col(f"__lo{i}").alias("min"),
-                        F.col(f"__hi{i}").alias("max")) for i, c in enumerate(cols)]
-    return stack_structs(df.agg(*aggs), [], structs).select(
-        F.lit(table_name).alias("table_name"), "column_name", "count", "sum", "mean", "median", "min", "max")
+                        F.col(f"__lo{i}").alias("min"), F.col(f"__hi{i}").alias("max")) for i, c in enumerate(cols)]
+    long = stack_structs(df.agg(*aggs), [], structs).join(column_quartiles(df, cols), "column_name", "left")
+    return long.select(F.lit(table_name).alias("table_name"), "column_name", "count", "sum", "mean",
+                       F.col("__median").alias("median"), "min", "max")
 
 
 # Lower-cased value sets that mark a text column as boolean.

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from depotlens.functions.quantiles import exact_percentiles
 from depotlens.operators.profile import union_all
 
 SEVERITY_ORDER = {"critical": 1, "high": 2, "medium": 3, "warning": 3, "low": 4, "info": 5}
@@ -163,8 +164,8 @@ def column_answers(df: DataFrame, measure: str, entity: str, category: str, top:
     top category and top entities (by mean measure, ties by entity)."""
     x = F.col(measure).cast("double")
     a = df.agg(F.count(F.lit(1)).alias("rows"), F.avg(x).alias("mean"), F.sum(x).alias("sum"),
-               F.count_distinct(F.col(entity)).alias("distinct"), F.max(x).alias("max"), F.min(x).alias("min"),
-               F.percentile(x, 0.5).alias("median"))
+               F.count_distinct(F.col(entity)).alias("distinct"), F.max(x).alias("max"), F.min(x).alias("min"))
+    a = a.crossJoin(exact_percentiles(df, [], x, [0.5]).select(F.col("p0").alias("median")))
     ncols = len(df.columns)
     basic = a.select(F.explode(F.array(*[
         F.struct(F.lit(q).alias("question"), F.lit(c).alias("column_name"), F.lit(None).cast("int").alias("rank"),
