@@ -25,10 +25,20 @@ EVENT_FILE = "supply_events.parquet"
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
-def event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event log of ``data_dir`` as a stream with the declared event schema."""
-    file_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{EVENT_FILE}").schema
-    reader = spark.readStream.schema(file_schema).option("pathGlobFilter", EVENT_FILE)
+EVENT_FILE_SCHEMA = T.StructType([
+    T.StructField("event_id", T.StringType()), T.StructField("event_type", T.StringType()),
+    T.StructField("occurred_at", T.TimestampNTZType()), T.StructField("entity_id", T.StringType()),
+    T.StructField("payload", T.MapType(T.StringType(), T.StringType()))])
+
+
+def event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                 file_glob: str = EVENT_FILE) -> DataFrame:
+    """The event files of ``data_dir`` matching ``file_glob`` as a stream with the declared event schema.
+
+    Files are read with the schema they are written in (zone-less
+    timestamps) and cast to the declared types, UTC timestamps included.
+    """
+    reader = spark.readStream.schema(EVENT_FILE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(data_dir)

@@ -21,3 +21,33 @@ def test_event_feed(spark, any_dir):
     cols = ["rank", "event_id", "event_type", "occurred_at", "entity_id", "total_events"]
     assert_matches(jobs.event_feed(spark, any_dir).select(*cols), duck(any_dir),
                    f"SELECT {', '.join(cols)} FROM ({sql.EVENT_FEED_SQL})")
+
+
+def test_events_arriving_in_two_files(spark, sf_dir, tmp_path):
+    """Counters after a second file arrives equal counters over both files at once."""
+    import pyarrow.parquet as pq
+
+    from depotlens.streaming import events as ev
+
+    table = pq.read_table(f"{sf_dir}/supply_events.parquet")
+    half = table.num_rows // 2
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    pq.write_table(table.slice(0, half), incoming / "part-1.parquet")
+    root = str(tmp_path / "out")
+
+    def run():
+        stream = ev.event_stream(spark, str(incoming), file_glob="*.parquet")
+        q = (ev.distinct_valid_events(stream).writeStream
+             .foreachBatch(lambda b, e: ev._write_epoch(ev.batch_counters(b), f"{root}/counters", e))
+             .trigger(availableNow=True).option("checkpointLocation", f"{root}/_ckpt").start())
+        q.awaitTermination()
+        return ev.stream_summary(spark, root).collect()[0]
+
+    first = run()
+    pq.write_table(table.slice(half), incoming / "part-2.parquet")
+    second = run()
+    con = duck(sf_dir)
+    want = con.sql(sql.SUPPLY_EVENT_STREAM_SQL).fetchall()[0]
+    assert second.processed == want[0] and second.alerts == want[1] and second.inventory_updates == want[2]
+    assert first.processed < second.processed
