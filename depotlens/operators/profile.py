@@ -293,26 +293,29 @@ DATE_NAME = r"date|time|timestamp|created|updated|modified"
 
 
 def semantic_roles(facts: DataFrame) -> DataFrame:
-    """Roles per column with confidence; a column may carry several roles."""
+    """Roles per column with confidence; a column may carry several roles.
+
+    One pass over the column facts: every rule yields a (role, confidence)
+    struct or null, and the non-null ones are exploded into rows.
+    """
     c = candidates(facts)
     name = F.lower(F.col("column_name"))
-    rows = []
-    rows.append(c.where(F.col("is_id_candidate")).select("table_name", "column_name", F.lit("id_key").alias("role"),
-                                                         F.lit(0.80).alias("confidence")))
     dated = ~F.col("is_id_candidate") & (name.rlike(DATE_NAME) | (F.col("type_class") == "datetime"))
-    rows.append(c.where(dated).select("table_name", "column_name", F.lit("date_time").alias("role"),
-                                      F.when(F.col("type_class") == "datetime", 0.90).otherwise(0.50)
-                                      .alias("confidence")))
     low_card = (F.col("type_class") == "string") & (F.col("distinct") < 0.5 * F.col("rows"))
+    hits = [F.when(F.col("is_id_candidate"), F.struct(F.lit("id_key").alias("role"), F.lit(0.80).alias("confidence"))),
+            F.when(dated, F.struct(F.lit("date_time").alias("role"),
+                                   F.when(F.col("type_class") == "datetime", 0.90).otherwise(0.50)
+                                   .alias("confidence")))]
     for role, conf, pattern, extra in ROLE_RULES:
         cond = name.rlike(pattern)
         if extra == "numeric":
             cond = cond & (F.col("type_class") == "numeric")
         elif extra == "low_cardinality_text":
             cond = cond | low_card
-        rows.append(c.where(cond).select("table_name", "column_name", F.lit(role).alias("role"),
-                                         F.lit(conf).alias("confidence")))
-    return union_all(rows)
+        hits.append(F.when(cond, F.struct(F.lit(role).alias("role"), F.lit(conf).alias("confidence"))))
+    found = F.filter(F.array(*hits), lambda h: h.isNotNull())
+    return (c.select("table_name", "column_name", F.explode(found).alias("h"))
+            .select("table_name", "column_name", "h.role", F.col("h.confidence").cast("double").alias("confidence")))
 
 
 # Capabilities: (name, required role groups, optional roles). A required group

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.session import checkpoint_dir, output_path
+from depotlens.session import checkpoint_dir, stream_path
 from depotlens.sources.tables import SupplyTables
 from depotlens.streaming import events as ev
 
 
 def _root(spark: SparkSession, data_dir: str) -> str:
     checkpoint_dir(spark)
-    return output_path(spark, data_dir, "event_stream")
+    return stream_path(spark, data_dir, "event_stream")
 
 
 def supply_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:

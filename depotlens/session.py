@@ -101,5 +101,15 @@ def dataset_tag(data_dir: str) -> str:
 
 
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Path of one output table of a job over ``data_dir``."""
-    return "/".join([output_root(spark), dataset_tag(data_dir), *parts])
+    """Path of one output table of a job over ``data_dir`` in this run.
+
+    Outputs live under the application id, so a job only ever replaces
+    tables written earlier in the same run, never those of other runs.
+    """
+    run = spark.sparkContext.applicationId
+    return "/".join([output_root(spark), dataset_tag(data_dir), run, *parts])
+
+
+def stream_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Stable path of a streaming job's sinks and checkpoints, shared by its restarts."""
+    return "/".join([output_root(spark), dataset_tag(data_dir), "streams", *parts])
