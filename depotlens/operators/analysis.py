@@ -362,3 +362,57 @@ def entity_search(kinds: list[tuple[str, DataFrame, list[str]]], q: str, per_kin
         ident = F.concat_ws("@", *cols) if kind == "SKU" else F.col(cols[0])
         parts.append(hits.select(F.lit(kind).alias("kind"), ident.alias("id"), F.col(cols[1]).alias("label")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def numeric_by_category(df: DataFrame, category: str, measure: str, top: int = 100) -> DataFrame:
+    """Count, mean, std, min and max of ``measure`` per category value, by mean desc (ties by value)."""
+    x = F.col(measure).cast("double")
+    per = (df.where(F.col(category).isNotNull() & x.isNotNull()).groupBy(F.col(category).cast("string").alias("value"))
+           .agg(F.count(F.lit(1)).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                F.min(x).alias("min"), F.max(x).alias("max")))
+    order = [F.col("mean").desc(), F.col("value").asc()]
+    head = per.orderBy(*order).limit(top)
+    return head.select(F.lit(category).alias("category_column"), F.lit(measure).alias("measure"),
+                       F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
+
+
+def sample_values(df: DataFrame, table_name: str, per_column: int = 10, seed: int = 42) -> DataFrame:
+    """Up to ``per_column`` distinct non-null values per column, chosen by a seeded hash
+    (per-partition limited before the shuffle)."""
+    from pyspark.sql import types as T
+    cols = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.ArrayType))]
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in cols]))
+    vals = df.select(cells.alias("e")).select("e.*").where(F.col("value").isNotNull()).distinct()
+    w = Window.partitionBy("column_name").orderBy(F.xxhash64(F.lit(seed), "value"), "value")
+    return (vals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_column)
+            .select(F.lit(table_name).alias("table_name"), "column_name", F.col("rank").cast("int"), "value"))
+
+
+def route_endpoint_counts(routes: DataFrame) -> DataFrame:
+    """Distinct origins, destinations and routes with line totals, from (origin, destination, lines) rows."""
+    return routes.agg(F.count_distinct("origin").alias("origins"), F.count_distinct("destination").alias("destinations"),
+                      F.count(F.lit(1)).alias("routes"), F.sum("lines").cast("bigint").alias("lines"))
+
+
+def expiry_domain(df: DataFrame, expiry_col: str, as_of: str) -> DataFrame:
+    """Rows expired, expiring within 30 and 90 days, later, and the expired share, at date ``as_of``."""
+    d = F.to_date(F.col(expiry_col))
+    ref = F.to_date(F.lit(as_of))
+    days = F.datediff(d, ref)
+    return df.agg(F.count(d).alias("dated_rows"), F.count_if(days < 0).alias("expired"),
+                  F.count_if(days.between(0, 30)).alias("within_30_days"),
+                  F.count_if(days.between(31, 90)).alias("within_90_days"), F.count_if(days > 90).alias("later")
+                  ).withColumn("expired_rate", F.when(F.col("dated_rows") > 0,
+                                                      F.col("expired") / F.col("dated_rows")))
+
+
+def loss_domain(df: DataFrame, loss_col: str, entity_col: str | None = None) -> DataFrame:
+    """Total and mean loss, rows with a loss, and (with an entity column) the entity with most loss."""
+    x = F.col(loss_col).cast("double")
+    base = df.agg(F.sum(x).alias("total_loss"), F.avg(x).alias("mean_loss"), F.count_if(x > 0).alias("rows_with_loss"))
+    if entity_col is None:
+        return base
+    per = df.groupBy(entity_col).agg(F.sum(x).alias("__l"))
+    top = per.agg(F.max_by(F.col(entity_col).cast("string"), F.struct("__l", F.col(entity_col))).alias("top_entity"))
+    return base.crossJoin(top)

@@ -167,3 +167,19 @@ def entity_search(spark: SparkSession, data_dir: str, q: str = "ab") -> DataFram
         ("Warehouse", t.raw("warehouse_sites"), ["warehouse_id", "city"]),
         ("Shipment", t.raw("order_headers"), ["order_id", "order_status"]),
     ], q)
+
+
+def unit_cost_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase unit cost per purchase-line status: count, mean, std, min, max, by mean."""
+    return ops.numeric_by_category(SupplyTables(spark, data_dir).raw("po_lines"), "status", "unit_cost")
+
+
+def column_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten seeded sample values per column of every raw table."""
+    t = SupplyTables(spark, data_dir)
+    return _union([ops.sample_values(t.raw(n), n) for n in RAW_TABLES])
+
+
+def route_endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct seller states, customer states and state routes over all order lines."""
+    return ops.route_endpoint_counts(state_routes(spark, data_dir))

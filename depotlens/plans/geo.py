@@ -46,3 +46,11 @@ def geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     zips = _zips(t)
     lanes = ops.shipping_lanes(t.lines(), t.orders(), t.raw("shoppers"), t.raw("merchants"), zips)
     return ops.geo_summary(t.raw("shoppers"), t.raw("merchants"), t.orders(), t.raw("warehouse_sites"), lanes, zips)
+
+
+def supplier_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers for the map list (the supplier master carries no coordinates)."""
+    from pyspark.sql import functions as F
+    s = SupplyTables(spark, data_dir).raw("supplier_master")
+    return s.select(F.trim("supplier_id").alias("supplier_id"), "supplier_name", "lead_time_days", "reliability",
+                    "capacity_units", "unit_cost")

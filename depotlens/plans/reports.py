@@ -120,3 +120,34 @@ def analyzer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = SupplyTables(spark, data_dir).raw("order_lines")
     return ops.column_answers(lines, measure="price", entity="seller_id", category="product_id")
+
+
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of the mean predicted late-delivery probability between 2023 and 2024 purchases."""
+    from depotlens.operators.monitoring import prediction_drift as drift
+    from depotlens.plans.delivery import _scored
+    t = SupplyTables(spark, data_dir)
+    year = F.year("order_purchase_timestamp")
+    periods = t.orders().select("order_id", F.when(year == 2023, "baseline").when(year == 2024, "current")
+                                .alias("period"))
+    return drift(_scored(spark, data_dir).join(periods, "order_id", "inner"), "late_delivery_probability")
+
+
+def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature drift of order lines and prediction drift of delivery risk in one report."""
+    from depotlens.operators.monitoring import monitoring_report as report
+    from depotlens.plans.analysis import feature_drift_report
+    return report(feature_drift_report(spark, data_dir), prediction_drift(spark, data_dir))
+
+
+def operations_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidated long report (section, metric, value) of sales, stock, suppliers and the plan."""
+    summary = dashboard_summary(spark, data_dir)
+    sections = {"sales": ["revenue", "orders", "average_order_value"],
+                "inventory": ["inventory_value", "stock_rows", "zero_stock_rows", "stocked_products", "warehouses"],
+                "forecast": ["forecast_accuracy"],
+                "risk": ["high_or_critical_stockout_pairs", "high_risk_suppliers", "critical_risk_suppliers"],
+                "plan": ["baseline_cost", "plan_cost", "plan_savings", "plan_service_level"]}
+    entries = [F.struct(F.lit(sec).alias("section"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+               for sec, metrics in sections.items() for m in metrics]
+    return summary.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
