@@ -157,7 +157,7 @@ def horizon_demand_estimate(demand: DataFrame, horizons=(7, 30, 90)) -> DataFram
         F.col("s.estimate").cast("double").alias("estimate"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB) over the raw tables, used by the tests.
 _ORDERS_CTE = "o AS (SELECT DISTINCT * FROM order_headers), l AS (SELECT DISTINCT * FROM order_lines)"
 
 SALES_METRICS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the analyzer jobs."""
+"""Equivalent SQL (DuckDB) for the analyzer jobs."""
 
 from __future__ import annotations
 

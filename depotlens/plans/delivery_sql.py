@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the seller delivery history."""
+"""Equivalent SQL (DuckDB) for the seller delivery history."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the demand forecasting jobs."""
+"""Equivalent SQL (DuckDB) for the demand forecasting jobs."""
 
 from __future__ import annotations
 

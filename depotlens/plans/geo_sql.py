@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the map and geography jobs."""
+"""Equivalent SQL (DuckDB) for the map and geography jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the stock snapshot jobs."""
+"""Equivalent SQL (DuckDB) for the stock snapshot jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the demand heat points."""
+"""Equivalent SQL (DuckDB) for the demand heat points."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over the raw tables as views) for the quality jobs."""
+"""Equivalent SQL (DuckDB, over the raw tables as views) for the quality jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the stockout history features."""
+"""Equivalent SQL (DuckDB) for the stockout history features."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the event stream jobs, stated on the final state."""
+"""Equivalent SQL (DuckDB) for the event stream jobs, stated on the final state."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the supplier jobs."""
+"""Equivalent SQL (DuckDB) for the supplier jobs."""
 
 from __future__ import annotations
 
