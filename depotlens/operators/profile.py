@@ -56,6 +56,18 @@ def numeric_long(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(cells.alias("e")).select("e.column_name", "e.x").where(F.col("x").isNotNull())
 
 
+def tables_quartiles(frames: dict[str, DataFrame]) -> DataFrame:
+    """Exact q25, median and q75 of every numeric column of several tables in one quantile pass."""
+    parts = []
+    for name, df in frames.items():
+        cols = [f.name for f in df.schema.fields if is_numeric(f)]
+        if cols:
+            parts.append(numeric_long(df, cols).withColumn("table_name", F.lit(name)))
+    q = exact_percentiles(union_all(parts), ["table_name", "column_name"], "x", [0.25, 0.5, 0.75])
+    return q.select("table_name", "column_name", F.col("p0").alias("__q25"), F.col("p1").alias("__median"),
+                    F.col("p2").alias("__q75"))
+
+
 def column_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact q25, median and q75 per numeric column (one distributed pass over all of them)."""
     q = exact_percentiles(numeric_long(df, columns), ["column_name"], "x", [0.25, 0.5, 0.75])
@@ -63,8 +75,12 @@ def column_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
                     F.col("p2").alias("__q75"))
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Exact per-column profile: nulls, distinct values, numeric statistics, time range."""
+def column_profile(df: DataFrame, table_name: str, quartiles: DataFrame | None = None) -> DataFrame:
+    """Exact per-column profile: nulls, distinct values, numeric statistics, time range.
+
+    ``quartiles`` (column_name, __q25, __median, __q75) may be passed in when
+    several tables share one quantile pass; by default they are computed here.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     structs = []
@@ -96,7 +112,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
             times.get("min_time", null_t).alias("min_time"), times.get("max_time", null_t).alias("max_time")))
     long = stack_structs(df.agg(*aggs), ["__rows"], structs)
     numeric = [f.name for f in fields if is_numeric(f)]
-    if numeric:
+    if quartiles is not None:
+        long = long.join(quartiles, "column_name", "left")
+    elif numeric:
         long = long.join(column_quartiles(df, numeric), "column_name", "left")
     else:
         long = long.select("*", null_d.alias("__q25"), null_d.alias("__median"), null_d.alias("__q75"))

@@ -33,7 +33,12 @@ def _union(frames) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SupplyTables(spark, data_dir)
-    return _union([prof.column_profile(t.raw(n), n) for n in RAW_TABLES])
+    frames = {n: t.raw(n) for n in RAW_TABLES}
+    # one quantile pass over the numeric columns of all tables, shared by the per-table profiles
+    checkpoint_dir(spark)
+    quartiles = prof.tables_quartiles(frames).checkpoint()
+    return _union([prof.column_profile(df, n, quartiles.where(F.col("table_name") == n).drop("table_name"))
+                   for n, df in frames.items()])
 
 
 def category_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def test_equals_linear_interpolation(spark, seed):
     for g in ("a", "b", "c"):
         n = {"a": 1, "b": 7, "c": 3000}[g]
         for _ in range(n):
-            rows.append((g, float(rnd.choice([rnd.randint(0, 50), rnd.random() * 1000]))))
+            rows.append((g, float(rnd.choice([rnd.randint(-50, 50), rnd.random() * 1000, -rnd.random() * 1e6]))))
     rows.append(("b", None))  # nulls are ignored
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
