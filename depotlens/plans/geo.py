@@ -13,35 +13,42 @@ def _zips(t: SupplyTables) -> DataFrame:
 
 
 def zip_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mean coordinate per zip prefix; city and state from the zip's smallest (city, state)."""
     return _zips(SupplyTables(spark, data_dir))
 
 
 def warehouse_routes(spark: SparkSession, data_dir: str, network: str = "primary") -> DataFrame:
+    """Every ordered pair of distinct warehouses with endpoints and great-circle distance."""
     t = SupplyTables(spark, data_dir)
     return ops.warehouse_routes(ops.select_network(t.raw("warehouse_sites"), network))
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line's lane from seller zip to customer zip, with coordinates and distance."""
     t = SupplyTables(spark, data_dir)
     return ops.shipping_lanes(t.lines(), t.orders(), t.raw("shoppers"), t.raw("merchants"), _zips(t))
 
 
 def lane_zip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct seller-zip to customer-zip pairs with line counts and distance."""
     t = SupplyTables(spark, data_dir)
     return ops.lane_zip_pairs(t.lines(), t.orders(), t.raw("shoppers"), t.raw("merchants"), _zips(t))
 
 
 def party_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and sellers whose zip has coordinates, one point each."""
     t = SupplyTables(spark, data_dir)
     return ops.party_map_points(t.raw("shoppers"), t.raw("merchants"), _zips(t))
 
 
 def map_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trimmed, lower-cased states and cities of customers and sellers."""
     t = SupplyTables(spark, data_dir)
     return ops.map_filter_options(t.raw("shoppers"), t.raw("merchants"))
 
 
 def geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for the map overview, one row per metric."""
     t = SupplyTables(spark, data_dir)
     zips = _zips(t)
     lanes = ops.shipping_lanes(t.lines(), t.orders(), t.raw("shoppers"), t.raw("merchants"), zips)

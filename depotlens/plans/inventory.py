@@ -37,18 +37,23 @@ def warehouse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_snapshot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts over the newest snapshot rows as they are."""
     return ops.inventory_snapshot_stats(SupplyTables(spark, data_dir).raw("stock_snapshots"))
 
 
 def inventory_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest stock valued at mean purchase cost; unpriced rows add the mean product cost once each when fewer
+    than ``full_coverage`` of the rows are priced."""
     t = SupplyTables(spark, data_dir)
     return ops.inventory_value(t.raw("stock_snapshots"), t.raw("po_lines"))
 
 
 def inventory_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mapped warehouse with stock: products, stock sums and zero-stock products."""
     t = SupplyTables(spark, data_dir)
     return ops.inventory_map_points(t.raw("warehouse_sites"), newest_stock(spark, data_dir))
 
 
 def inventory_domain_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot date over all rows as they are: totals, zero-stock share, products, warehouses."""
     return ops.inventory_domain_metrics(SupplyTables(spark, data_dir).raw("stock_snapshots"))

@@ -92,6 +92,7 @@ def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stockout share, supplier diversity and concentration, duplicates, missingness, variability."""
     t = SupplyTables(spark, data_dir)
     names = ("stock_snapshots", "po_lines", "supplier_master")
     tables = {n: t.raw(n) for n in names}
@@ -118,6 +119,7 @@ def analyzer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named answers about order lines: rows, columns, price statistics, top product and top sellers."""
     lines = SupplyTables(spark, data_dir).raw("order_lines")
     return ops.column_answers(lines, measure="price", entity="seller_id", category="product_id")
 

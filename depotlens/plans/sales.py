@@ -10,26 +10,31 @@ from depotlens.sources.tables import SupplyTables
 
 
 def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue, number of orders and average order value."""
     t = SupplyTables(spark, data_dir)
     return ops.sales_metrics(t.orders(), t.lines())
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders per purchase date; orders without lines count with revenue 0."""
     t = SupplyTables(spark, data_dir)
     return ops.daily_sales(t.orders(), t.lines())
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: revenue, orders, first/last purchase, lifetime days, repeat flag."""
     t = SupplyTables(spark, data_dir)
     return ops.customer_metrics(t.orders(), t.lines())
 
 
 def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: revenue, distinct orders and the share of its line rows that were late."""
     t = SupplyTables(spark, data_dir)
     return ops.seller_metrics(t.orders(), t.lines())
 
 
 def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: delivery days (fractional), late flag and total freight."""
     t = SupplyTables(spark, data_dir)
     return ops.delivery_metrics(t.orders(), t.lines())
 
@@ -46,17 +51,21 @@ def daily_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: total demand and revenue, active days, first and last date."""
     return ops.product_demand_history(demand_rows(spark, data_dir))
 
 
 def recent_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, demand over its 7 and 30 latest recorded days (observations, not calendar days)."""
     return ops.recent_product_demand(demand_rows(spark, data_dir))
 
 
 def horizon_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and horizon h: mean of the h latest observations times h."""
     return ops.horizon_demand_estimate(demand_rows(spark, data_dir))
 
 
 def shipment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: trimmed lower-case status and its order and shipment events in time order."""
     t = SupplyTables(spark, data_dir)
     return ops.shipment_timeline(t.orders(), t.events())

@@ -22,6 +22,7 @@ def supply_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_type_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming counts of valid distinct events per type and hour of occurrence."""
     root = _root(spark, data_dir)
     ev.run_keyed_counts(spark, data_dir, root, "hourly_counts", ev.hourly_counts(ev.event_stream(spark, data_dir)))
     return ev.latest_per_key(spark, f"{root}/hourly_counts", ["event_type", "window_start"],
@@ -31,6 +32,7 @@ def event_type_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_inventory_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming net stock change per warehouse and product from inventory-update events."""
     root = _root(spark, data_dir)
     ev.run_keyed_counts(spark, data_dir, root, "inventory_deltas",
                         ev.inventory_deltas(ev.event_stream(spark, data_dir)))
@@ -41,4 +43,5 @@ def stream_inventory_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_feed(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The newest valid distinct events with the total number of such events."""
     return ev.event_feed(SupplyTables(spark, data_dir).events(), limit)
