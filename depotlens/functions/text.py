@@ -13,6 +13,5 @@ def norm_lower(c: Column) -> Column:
 
 
 def norm_upper_or_unknown(c: Column) -> Column:
-    """Trimmed, upper-cased value; null or empty becomes 'UNKNOWN'."""
-    v = F.upper(F.trim(c))
-    return F.when(v.isNull() | (v == ""), F.lit("UNKNOWN")).otherwise(v)
+    """Trimmed, upper-cased value; null becomes 'UNKNOWN'."""
+    return F.coalesce(F.upper(F.trim(c)), F.lit("UNKNOWN"))

@@ -322,8 +322,7 @@ def approx_distinct_by_state(orders: DataFrame, shoppers: DataFrame, rsd: float
 def approx_price_quantiles(lines: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact line counts and approximate median and 90th percentile of price per category
     (rank error at most 1/accuracy of the lines)."""
-    cat = F.lower(F.trim("product_category_name"))
-    cats = products.select("product_id", F.when(cat.isNull() | (cat == ""), None).otherwise(cat).alias("__c"))
+    cats = products.select("product_id", F.lower(F.trim("product_category_name")).alias("__c"))
     joined = (lines.where(F.col("price").isNotNull()).select("product_id", "price")
               .join(cats, "product_id", "inner")
               .select(F.coalesce("__c", F.lit("unknown")).alias("category"), "price"))

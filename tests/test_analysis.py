@@ -39,7 +39,7 @@ def test_matches_sql(spark, any_dir, job, query):
 def test_approx_buyers_within_error(spark, any_dir):
     got = {r.state: r for r in jobs.approx_distinct_buyers_by_state(spark, any_dir).collect()}
     exact = duck(any_dir).sql("""
-        SELECT COALESCE(NULLIF(UPPER(TRIM(s.customer_state)), ''), 'UNKNOWN') AS state,
+        SELECT COALESCE(UPPER(TRIM(s.customer_state)), 'UNKNOWN') AS state,
                COUNT(DISTINCT s.customer_unique_id) AS b, COUNT(DISTINCT o.order_id) AS o
         FROM order_headers o JOIN shoppers s ON o.customer_id = s.customer_id GROUP BY 1""").fetchall()
     assert set(got) == {r[0] for r in exact}
@@ -50,7 +50,7 @@ def test_approx_buyers_within_error(spark, any_dir):
 def test_approx_quantiles_rank_error(spark, sf_dir):
     got = {r.category: r for r in jobs.approx_price_quantiles_by_category(spark, sf_dir).collect()}
     prices = duck(sf_dir).sql("""
-        SELECT COALESCE(NULLIF(LOWER(TRIM(p.product_category_name)), ''), 'unknown') AS c, l.price
+        SELECT COALESCE(LOWER(TRIM(p.product_category_name)), 'unknown') AS c, l.price
         FROM order_lines l JOIN catalog_products p ON l.product_id = p.product_id WHERE l.price IS NOT NULL""").df()
     for cat, grp in prices.groupby("c"):
         vals = sorted(grp.price)
