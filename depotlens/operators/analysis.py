@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotlens.functions.joins import broadcast_if_small
 from depotlens.functions.quantiles import exact_percentiles
 from depotlens.functions.stats import adjusted_kurtosis, adjusted_skewness
 from depotlens.functions.text import norm_upper_or_unknown
@@ -165,7 +166,7 @@ def state_routes(lines: DataFrame, orders: DataFrame, shoppers: DataFrame, merch
                   "customer_id", "inner"))
     origin = merchants.select("seller_id", F.upper(F.trim("seller_state")).alias("origin"))
     per_order = (lines.select("order_id", "seller_id", "price").join(dest, "order_id", "inner")
-                 .join(F.broadcast(origin), "seller_id", "inner")
+                 .join(broadcast_if_small(origin), "seller_id", "inner")
                  .where((F.col("origin") != "") & (F.col("destination") != ""))
                  .groupBy("origin", "destination", "order_id")
                  .agg(F.count(F.lit(1)).alias("__l"), F.sum("price").alias("__p")))

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.functions.joins import broadcast_if_small
 from depotlens.functions.levels import RISK_LEVELS, stockout_risk_level
 from depotlens.functions.stats import clip
 
@@ -42,7 +43,7 @@ def snapshot_days(dates: DataFrame, start_offset: int, length: F.Column | int) -
 def history_features(pairs: DataFrame, demand: DataFrame) -> DataFrame:
     """Point-in-time features per (snapshot_date, product_id) of ``pairs`` from demand strictly before."""
     dates = pairs.select("snapshot_date").distinct()
-    window = F.broadcast(snapshot_days(dates, -LOOKBACK_DAYS, LOOKBACK_DAYS))
+    window = broadcast_if_small(snapshot_days(dates, -LOOKBACK_DAYS, LOOKBACK_DAYS))
     hist = (demand.select(F.col("date").alias("day"), "product_id", F.col("demand").cast("double").alias("d"))
             .join(window, "day", "inner")
             .join(pairs.select("snapshot_date", "product_id").distinct(), ["snapshot_date", "product_id"],
@@ -97,7 +98,7 @@ def future_demand(rows: DataFrame, demand: DataFrame) -> DataFrame:
     """Demand per (snapshot, product) over [s, s + H), H = max(7, ceil(median lead time of the snapshot rows))."""
     horizon = rows.groupBy("snapshot_date").agg(
         F.greatest(F.lit(MIN_LABEL_HORIZON), F.ceil(F.percentile("lead_time_days", 0.5)).cast("int")).alias("__h"))
-    days = F.broadcast(snapshot_days(horizon, 0, F.col("__h")))
+    days = broadcast_if_small(snapshot_days(horizon, 0, F.col("__h")))
     fut = (demand.select(F.col("date").alias("day"), "product_id", F.col("demand").cast("double").alias("d"))
            .join(days, "day", "inner")
            .join(rows.select("snapshot_date", "product_id").distinct(), ["snapshot_date", "product_id"], "left_semi"))
@@ -117,7 +118,7 @@ def stockout_dataset(stock: DataFrame, demand: DataFrame, attributes: DataFrame)
     x = (inv.join(hist, ["snapshot_date", "product_id"], "left")
          .join(attributes, "product_id", "left")
          .crossJoin(F.broadcast(defaults))
-         .join(F.broadcast(calendar_features(inv)), "snapshot_date", "inner"))
+         .join(broadcast_if_small(calendar_features(inv)), "snapshot_date", "inner"))
     x = x.withColumn("lead_time_days", F.coalesce("lead_time_days", "__dl", F.lit(7.0))).withColumn(
         "supplier_reliability", F.coalesce("supplier_reliability", "__dr", F.lit(0.85))).drop("__dl", "__dr")
     available = F.greatest(F.col("on_hand") - F.col("reserved"), F.lit(0.0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotlens.functions.joins import broadcast_if_small
 from depotlens.functions.levels import supplier_risk_level
 from depotlens.functions.stats import clip
 
@@ -119,7 +120,7 @@ def supplier_output_violations(scores: DataFrame) -> DataFrame:
 def supplier_risk_counts(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Suppliers at High and Critical risk and the distinct products they supply."""
     risky = scores.where(F.col("risk_level").isin("High", "Critical")).select("supplier_id")
-    exposed = (links.join(F.broadcast(risky), "supplier_id", "left_semi")
+    exposed = (links.join(broadcast_if_small(risky), "supplier_id", "left_semi")
                .select(F.trim("product_id").alias("product_id")).where(F.col("product_id").isNotNull())
                .agg(F.count_distinct("product_id").alias("exposed_products")))
     counts = scores.agg(
@@ -134,7 +135,7 @@ def clean_links(links: DataFrame, suppliers: DataFrame) -> DataFrame:
     known = suppliers.select(F.trim("supplier_id").alias("supplier_id")).where(F.col("supplier_id").isNotNull())
     return (links.select(F.trim("supplier_id").alias("supplier_id"), F.trim("product_id").alias("product_id"))
             .where(F.col("supplier_id").isNotNull() & F.col("product_id").isNotNull())
-            .join(F.broadcast(known.distinct()), "supplier_id", "left_semi").distinct())
+            .join(broadcast_if_small(known.distinct()), "supplier_id", "left_semi").distinct())
 
 
 def supplier_terms(suppliers: DataFrame, stockout_penalty: float = STOCKOUT_PENALTY) -> DataFrame:
@@ -154,7 +155,7 @@ def supplier_terms(suppliers: DataFrame, stockout_penalty: float = STOCKOUT_PENA
 def supplier_offers(suppliers: DataFrame, links: DataFrame, stockout_penalty: float = STOCKOUT_PENALTY) -> DataFrame:
     """Per supplier-product link: terms, risk-adjusted unit cost and whether MOQ fits capacity."""
     terms = supplier_terms(suppliers, stockout_penalty)
-    return (clean_links(links, suppliers).join(F.broadcast(terms), "supplier_id", "inner")
+    return (clean_links(links, suppliers).join(broadcast_if_small(terms), "supplier_id", "inner")
             .select("supplier_id", "product_id", "unit_cost", "reliability", "capacity_units", "moq",
                     "lead_time_days", "risk_adjusted_unit_cost",
                     (F.col("moq") <= F.col("capacity_units")).alias("eligible")))
@@ -163,7 +164,7 @@ def supplier_offers(suppliers: DataFrame, links: DataFrame, stockout_penalty: fl
 def product_supplier_attributes(products: DataFrame, suppliers: DataFrame, links: DataFrame) -> DataFrame:
     """Per product: median lead time and best reliability of linked suppliers, global medians otherwise."""
     sup = suppliers.select(F.trim("supplier_id").alias("supplier_id"), "lead_time_days", "reliability")
-    per_product = (clean_links(links, suppliers).join(F.broadcast(sup), "supplier_id", "inner")
+    per_product = (clean_links(links, suppliers).join(broadcast_if_small(sup), "supplier_id", "inner")
                    .groupBy("product_id").agg(
                        F.percentile("lead_time_days", 0.5).alias("__lead"),
                        F.max("reliability").alias("__rel")))
