@@ -31,6 +31,7 @@ COUNT_BITS = 21
 COUNT_PARTS = 256
 BLOCK_SETS = 512
 MATRIX_COLUMNS = 4096
+PEELINGS = 2
 
 
 def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
@@ -84,21 +85,40 @@ def small_set_limit(counts: np.ndarray, percent: int) -> int:
     return int(2 * length + 1) * 100 // (100 - percent)
 
 
+def _spare(n: int, percent: int) -> int:
+    """How many of its shingles a set's partner may lack."""
+    return n - -(-percent * n // 100)
+
+
+def needed(n: int, limit: int, percent: int) -> int:
+    """How many signatures a set of size ``n`` shares with any set it is linked to, at least.
+
+    If a set's list goes k - 1 shingles beyond the first one that must be shared,
+    k of them are shared. The smaller set's k counts, so that of the smallest
+    possible partner is safe.
+    """
+    return 1 if n < limit else 1 + _spare(-(-percent * n // 100), percent) // 4
+
+
 def signatures(hashes: np.ndarray, counts: np.ndarray, limit: int, percent: int) -> np.ndarray:
-    """What a set is matched by. Sets with ``percent`` similarity have a signature in common."""
+    """What a set is matched by: pairs of its rarest shingles, or single ones from ``limit`` on.
+
+    Sets of both kinds near the limit have both.
+    """
     n = len(hashes)
-    spare = n - -(-percent * n // 100)  # how many shingles a partner may lack
+    spare = _spare(n, percent)
     if spare == 0 and n * 100 // percent == n:
         return np.empty(0, np.uint64)  # only equal sets come close
     rarity = counts[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
     keys = rarity.astype(np.uint64) << np.uint64(58) | hashes >> np.uint64(6)
-    first = np.sort(np.partition(keys, min(spare + 1, n - 1))[:spare + 2])
+    length = max(spare + 2, spare + 1 + spare // 4)
+    first = np.sort(np.partition(keys, min(length, n) - 1)[:length])
     out = []
     if n < limit:
-        a, b = np.triu_indices(len(first), 1)
+        a, b = np.triu_indices(min(spare + 2, n), 1)
         out.append(mix(first[a] + mix(first[b])))
     if n * 100 >= limit * percent:
-        out.append(first[:spare + 1])
+        out.append(first[:spare + 1 + spare // 4])
     return np.concatenate(out)
 
 
@@ -156,11 +176,19 @@ def _clusters(postings: DataFrame, percent: int) -> DataFrame:
     shared = postings.groupBy("signature").count().where("count > 1").select(F.col("signature").alias("s"))
     # sizes within the ratio lie in the same or the next band, and so have a band in common here
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
-    entries = (postings.join(shared, F.col("signature") == F.col("s"), "left_semi")
-               .select("node", "signature", F.explode(F.array(band, band + 1)).alias("band")))
-    entries = stored(entries, "entries")
-    heads = entries.groupBy("signature", "band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    links = entries.join(heads, ["signature", "band"]).where("node != head")
+    entries = stored(postings.join(shared, F.col("signature") == F.col("s"), "left_semi")
+                     .select("node", "needed", "signature", F.explode(F.array(band, band + 1)).alias("band")), "entries")
+
+    def in_lists(entries: DataFrame) -> DataFrame:
+        heads = entries.groupBy("signature", "band").agg(F.min("node").alias("head"), F.count("*").alias("n"))
+        return entries.join(heads.where("n > 1"), ["signature", "band"])
+
+    # a set that shares fewer signatures with all others than it would with one partner has none
+    for _ in range(PEELINGS):
+        enough = in_lists(entries).groupBy("node").agg(
+            F.count_distinct("signature").alias("n"), F.max("needed").alias("least")).where("n >= least").select("node")
+        entries = stored(entries.join(enough, "node", "left_semi"), "entries")
+    links = in_lists(entries).where("node != head")
     return components(links.select(F.col("node").alias("a"), F.col("head").alias("b"))).withColumnRenamed("component", "cluster")
 
 
@@ -184,38 +212,38 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            sizes, digests, found = [], [], []
+            sizes, least, digests, found = [], [], [], []
             for hashes in shingler.sets(batch.column(1).to_pylist()):
                 sizes.append(len(hashes))
+                least.append(needed(len(hashes), limit, percent))
                 spread = mix(hashes)
                 digests.append(np.array([hashes.sum(), np.bitwise_xor.reduce(spread), spread.sum()]).tobytes()
                                if len(hashes) else None)
                 found.append(signatures(hashes, rarity.value, limit, percent).view(np.int64) if len(hashes) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(found, pa.list_(pa.int64()))], names=["row", "size", "digest", "signatures"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(least, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(found, pa.list_(pa.int64()))], names=["row", "size", "needed", "digest", "signatures"])
 
-    sets = stored(texts.mapInArrow(described, "row long, size long, digest binary, signatures array<long>"), "sets")
+    sets = stored(texts.mapInArrow(described, "row long, size long, needed long, digest binary, signatures array<long>"), "sets")
     # equal sets go on as one: the first row that has it
     classes = sets.where("digest is not null").groupBy("digest").agg(F.min("row").alias("node"))
     repeated = sets.join(classes, "digest").select("row", "node")
     again = stored(repeated.where("row != node"), "copies")
     firsts = sets.where("size(signatures) > 0").join(again, "row", "left_anti")
-    clusters = stored(_clusters(firsts.select(F.col("row").alias("node"), "size", F.explode("signatures").alias("signature")),
-                                percent), "clusters")
+    clusters = stored(_clusters(firsts.select(
+        F.col("row").alias("node"), "size", "needed", F.explode("signatures").alias("signature")), percent), "clusters")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            found = [s.tobytes() for s in shingler.sets(batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
-                                             names=["node", "cluster", "hashes"])
-
-    members = texts.join(clusters, F.col("row") == F.col("node")).select("node", "cluster", "text").mapInArrow(
-        hashed, "node long, cluster long, hashes binary")
-    members = stored(members.join(blocks, "cluster").withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "members")
+            found = [s.tobytes() for s in shingler.sets(batch.column(4).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())],
+                                             names=["node", "cluster", "blocks", "block", "hashes"])
+
+    members = stored(texts.join(placed, F.col("row") == F.col("node")).select("node", "cluster", "blocks", "block", "text")
+                     .mapInArrow(hashed, "node long, cluster long, blocks int, block int, hashes binary"), "members")
     # every block of a cluster also gets the cluster's first set, which holds together what is alike
     own = members.select("cluster", F.col("block").alias("one"), F.lit(-1).alias("other"), "node", "hashes")
     first = members.where("node = cluster and blocks > 1").select(
