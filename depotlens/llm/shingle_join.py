@@ -15,7 +15,7 @@ are, which costs time but no link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -34,15 +34,18 @@ MATRIX_COLUMNS = 4096
 PEELINGS = 2
 
 
-def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many texts have a shingle of each hash prefix (``COUNT_BITS`` long), from rows of (row, text)."""
+def cell_counts(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """How many arrays of hashes have one in each cell, a cell being a hash prefix of ``COUNT_BITS``.
+
+    Every task counts on its own; the tasks' tables are added up part by part.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, total = Shingler(width), np.zeros(1 << COUNT_BITS, np.uint32)
+        total = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             held, n = [], 0
-            for s in shingler.sets(batch.column(1).to_pylist()):
-                held.append(s)
-                n += len(s)
+            for hashes in hashes_of(batch):
+                held.append(hashes)
+                n += len(hashes)
                 if n > 1 << COUNT_BITS:
                     total += _per_cell(held)
                     held, n = [], 0
@@ -61,13 +64,21 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
             [pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
 
     schema = "part int, counts binary"
-    rows = texts.mapInArrow(counted, schema).repartition("part").mapInArrow(summed, schema).collect()
     total = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), np.int64)
-    for r in rows:
+    for r in rows.mapInArrow(counted, schema).repartition("part").mapInArrow(summed, schema).collect():
         total[r["part"]] = np.frombuffer(r["counts"], np.int64)
     return total.ravel()
 
 
+def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """Cell counts of the shingles of all texts, from rows of (row, text)."""
+    return cell_counts(texts, lambda batch: Shingler(width).sets(batch.column(1).to_pylist()))
+
+
+def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    return mix(batch.column(0).to_numpy().astype(np.uint64))
+
+
 def _per_cell(sets: list[np.ndarray]) -> np.ndarray:
     cells = np.concatenate(sets) >> np.uint64(64 - COUNT_BITS)
     return np.bincount(cells.astype(np.int64), minlength=1 << COUNT_BITS).astype(np.uint32)
@@ -235,15 +246,19 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
 
+    # most texts are in no cluster; a table of fixed size tells nearly all of them before anything is shuffled
+    wanted = spark.sparkContext.broadcast(cell_counts(clusters.select("node"), lambda batch: iter([_row_hashes(batch)])) > 0)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            found = [s.tobytes() for s in shingler.sets(batch.column(4).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())],
-                                             names=["node", "cluster", "blocks", "block", "hashes"])
+            cells = _row_hashes(batch) >> np.uint64(64 - COUNT_BITS)
+            batch = batch.filter(pa.array(wanted.value[cells.astype(np.int64)]))
+            found = [s.tobytes() for s in shingler.sets(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["row", "hashes"])
 
-    members = stored(texts.join(placed, F.col("row") == F.col("node")).select("node", "cluster", "blocks", "block", "text")
-                     .mapInArrow(hashed, "node long, cluster long, blocks int, block int, hashes binary"), "members")
+    members = stored(texts.mapInArrow(hashed, "row long, hashes binary").join(placed, F.col("row") == F.col("node"))
+                     .select("node", "cluster", "blocks", "block", "hashes"), "members")
     # every block of a cluster also gets the cluster's first set, which holds together what is alike
     own = members.select("cluster", F.col("block").alias("one"), F.lit(-1).alias("other"), "node", "hashes")
     first = members.where("node = cluster and blocks > 1").select(
