@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 MIN_PAGES = 10  # different pages that a node must be seen on before its importance counts
 LEAST_IMPORTANCE = 0.15
+SITE_PARTS = 64  # parts into which the pages of one site are dealt when they meet their frame
 CONTENT_WEIGHT = 0.9  # of what an element says, against how its inside is built
 
 _TOKEN = re.compile(
@@ -164,7 +165,7 @@ def site_frames(pages: DataFrame) -> DataFrame:
         shares = once.groupBy("site", "path", kind).agg(F.count("*").alias("c"))
         m = F.sum("c")
         return shares.groupBy("site", "path").agg(
-            m.alias("pages"), ((F.log(m) - F.sum(F.col("c") * F.log("c")) / m) / F.log(m)).alias(f"by_{kind}"))
+            m.alias("pages"), ((F.log(m) - F.sum(F.col("c") * F.log("c")) / m) / F.log(F.greatest(m, F.lit(2)))).alias(f"by_{kind}"))
 
     scored = importance("said").join(importance("built").drop("pages"), ["site", "path"])
     low = CONTENT_WEIGHT * F.col("by_said") + (1 - CONTENT_WEIGHT) * F.col("by_built") < LEAST_IMPORTANCE
@@ -181,7 +182,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     site = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select(site.alias("site"), F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    frames = site_frames(rows.select("site", "html")).withColumnRenamed("site", "of")
+    frames = site_frames(rows.select("site", "html")).select(
+        F.col("site").alias("of"), "frame", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))).alias("part"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,5 +194,6 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                 names=["id", "url", "text", "n_chars"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    joined = rows.join(frames, F.col("site") == F.col("of"), "left").select("id", "url", "html", "frame")
+    joined = rows.join(frames, (F.col("site") == F.col("of")) & (
+        F.pmod(F.xxhash64("id", "html"), F.lit(SITE_PARTS)) == F.col("part")), "left").select("id", "url", "html", "frame")
     return joined.mapInArrow(texts, f"id {kind}, url string, text string, n_chars long").withColumnRenamed("id", id_col)
