@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 64
 MAX_TRAINING_TEXTS = 6000  # labelled texts that the classifier is fitted on
+SLICE_BYTES = 1 << 20  # text described at a time, which bounds a task's memory
 HIDDEN, GATES = 16, 8
 STEPS, STEP_SIZE, DECAY = 300, 0.02, 1e-4
 
@@ -42,6 +43,20 @@ _CLASSES = _byte_classes()
 
 def describe(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Features of all passages, text by text, and the number of passages of each text (1 at least)."""
+    parts, part, size = [], [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= SLICE_BYTES:
+            parts.append(_describe(part))
+            part, size = [], 0
+    if part:
+        parts.append(_describe(part))
+    features, passages = zip(*parts)
+    return np.concatenate(features), np.concatenate(passages)
+
+
+def _describe(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     codes = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     begins = np.cumsum(sizes) - sizes
