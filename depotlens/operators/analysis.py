@@ -364,15 +364,14 @@ def entity_search(kinds: list[tuple[str, DataFrame, list[str]]], q: str, per_kin
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def numeric_by_category(df: DataFrame, category: str, measure: str, top: int = 100) -> DataFrame:
+def numeric_by_category(df: DataFrame, category: str, measure: str) -> DataFrame:
     """Count, mean, std, min and max of ``measure`` per category value, by mean desc (ties by value)."""
     x = F.col(measure).cast("double")
     per = (df.where(F.col(category).isNotNull() & x.isNotNull()).groupBy(F.col(category).cast("string").alias("value"))
            .agg(F.count(F.lit(1)).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
                 F.min(x).alias("min"), F.max(x).alias("max")))
     order = [F.col("mean").desc(), F.col("value").asc()]
-    head = per.orderBy(*order).limit(top)
-    return head.select(F.lit(category).alias("category_column"), F.lit(measure).alias("measure"),
+    return per.select(F.lit(category).alias("category_column"), F.lit(measure).alias("measure"),
                        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
 

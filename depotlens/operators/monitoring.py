@@ -20,13 +20,13 @@ def prediction_drift(scores: DataFrame, value: str, threshold_pct: float = DRIFT
 
 
 def monitoring_report(feature_drift: DataFrame, pred_drift: DataFrame) -> DataFrame:
-    """Long report: one row per feature drift and one for prediction drift, with an overall status row."""
+    """Long report: one row per feature drift and one for prediction drift, and a summary with the largest shift."""
     feats = feature_drift.select(F.lit("feature").alias("kind"), F.col("feature").alias("name"), "mean_shift_pct",
                                  "drift")
     preds = pred_drift.select(F.lit("prediction").alias("kind"), F.col("prediction").alias("name"), "mean_shift_pct",
                               "drift")
     rows = feats.unionByName(preds)
-    status = rows.agg(F.count_if("drift").alias("__n"), F.count(F.lit(1)).alias("__all")).select(
+    status = rows.agg(F.count_if("drift").alias("__n"), F.max("mean_shift_pct").alias("__most")).select(
         F.lit("summary").alias("kind"), F.lit("drifting_signals").alias("name"),
-        F.col("__n").cast("double").alias("mean_shift_pct"), (F.col("__n") > 0).alias("drift"))
+        F.col("__most").alias("mean_shift_pct"), (F.col("__n") > 0).alias("drift"))
     return rows.unionByName(status)

@@ -31,6 +31,8 @@ def warehouse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     check = ops.warehouse_site_violations(sites).first()
     if check["duplicate_ids"] > 0:
         raise ValueError(f"warehouse_sites holds {check['duplicate_ids']} duplicate warehouse ids")
+    if check["negative_capacity"]:
+        raise ValueError(f"warehouse_sites holds {check['negative_capacity']} negative capacities")
     write_table(ops.warehouse_site_violations(sites), data_dir, "warehouse_site_checks")
     metrics = ops.warehouse_metrics(sites, newest_stock(spark, data_dir))
     return write_table(metrics, data_dir, "warehouse_metrics")

@@ -16,22 +16,14 @@ from depotlens.operators.delivery import delivered_orders
 from depotlens.plans import planning, stockout
 from depotlens.plans.demand import split_rows
 from depotlens.plans.inventory import newest_stock
-from depotlens.session import checkpoint_dir, output_path
+from depotlens.session import checkpoint_dir
 from depotlens.sources.tables import RAW_TABLES, SupplyTables
 
 
-def _stored_or(spark: SparkSession, path: str, build) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return build()
-
-
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: sales, inventory value and counts, forecast accuracy, risk counts and plan savings.
 
-    Model and plan outputs written by their own jobs are read when present and
-    built otherwise.
+    Risk and plan figures are computed from the current tables.
     """
     t = SupplyTables(spark, data_dir)
     sales = sales_ops.sales_metrics(t.orders(), t.lines())
@@ -43,15 +35,13 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = (demand_ops.accuracy_metrics(demand_ops.naive_forecast(split), "Naive")
            .unionByName(demand_ops.accuracy_metrics(demand_ops.moving_average_forecast(split), "Moving Average"))
            .agg(F.max("accuracy").alias("forecast_accuracy")))
-    scored = _stored_or(spark, output_path(spark, data_dir, "stockout_predictions"),
-                        lambda: stockout.stockout_scoring(spark, data_dir))
+    scored = stockout.stockout_scoring(spark, data_dir)
     stock_risk = scored.agg(F.count_distinct(F.when(F.col("risk_level").isin("High", "Critical"),
                                                     F.struct("warehouse_id", "product_id")))
                             .alias("high_or_critical_stockout_pairs"))
     sup = sup_ops.supplier_risk_counts(sup_ops.supplier_intelligence(t.raw("supplier_master"), t.raw("po_lines")),
                                        t.raw("supplier_links")).select("high_risk_suppliers", "critical_risk_suppliers")
-    plan = _stored_or(spark, output_path(spark, data_dir, "supply_plan_warehouses"),
-                      lambda: planning.supply_plan(spark, data_dir))
+    plan = planning.supply_plan(spark, data_dir)
     plan_cost = plan.agg(F.sum(F.col("holding_cost") + F.col("operating_cost") + F.col("transport_cost")
                                + F.col("procurement_cost") + F.col("shortage_cost")).alias("plan_cost"),
                          (F.sum("demand") - F.sum("unmet_demand")).alias("__served"), F.sum("demand").alias("__d"))
@@ -127,12 +117,12 @@ def column_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift of the mean predicted late-delivery probability between 2023 and 2024 purchases."""
     from depotlens.operators.monitoring import prediction_drift as drift
-    from depotlens.plans.delivery import _scored
+    from depotlens.plans.delivery import delivery_scoring
     t = SupplyTables(spark, data_dir)
     year = F.year("order_purchase_timestamp")
     periods = t.orders().select("order_id", F.when(year == 2023, "baseline").when(year == 2024, "current")
                                 .alias("period"))
-    return drift(_scored(spark, data_dir).join(periods, "order_id", "inner"), "late_delivery_probability")
+    return drift(delivery_scoring(spark, data_dir).join(periods, "order_id", "inner"), "late_delivery_probability")
 
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ dropped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +39,11 @@ def event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     Files are read with the schema they are written in (zone-less
     timestamps) and cast to the declared types, UTC timestamps included.
     """
-    reader = spark.readStream.schema(EVENT_FILE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(EVENT_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(data_dir)
+    # a pattern in the path finds the table both as one file and as a folder of part files
+    raw = reader.parquet(f"{data_dir}/{{{file_glob}}}")
     return raw.select(F.col("event_id").cast("string"), F.col("event_type").cast("string"),
                       F.col("occurred_at").cast("timestamp"), F.col("entity_id").cast("string"),
                       F.col("payload").cast(T.MapType(T.StringType(), T.StringType())))
@@ -107,7 +109,9 @@ def run_intake(spark: SparkSession, data_dir: str, root: str) -> None:
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

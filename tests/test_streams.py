@@ -51,3 +51,9 @@ def test_events_arriving_in_two_files(spark, sf_dir, tmp_path):
     want = con.sql(sql.SUPPLY_EVENT_STREAM_SQL).fetchall()[0]
     assert second.processed == want[0] and second.alerts == want[1] and second.inventory_updates == want[2]
     assert first.processed < second.processed
+
+
+def test_event_table_of_many_part_files(spark, sf_dir, tmp_path):
+    spark.read.parquet(f"{sf_dir}/supply_events.parquet").repartition(4).write.parquet(f"{tmp_path}/supply_events.parquet")
+    whole = jobs.supply_event_stream(spark, sf_dir).first()
+    assert jobs.supply_event_stream(spark, str(tmp_path)).first() == whole and whole["processed"] > 0
