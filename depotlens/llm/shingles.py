@@ -9,10 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # 5 modulo 8, so powers differ in high bits soon
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LETTERS = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+# letters in lower case, white space as a blank
+_PLAIN = bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,9 +41,8 @@ class Shingler:
         """One array per text. A text with fewer words than a shingle has one of all its words."""
         part, size = [], 0
         for text in texts:
-            words = b" ".join(text.lower().split())
-            part.append(words)
-            size += len(words) + 1
+            part.append(text)
+            size += len(text) + 1
             if size >= SLICE_BYTES:
                 yield from self._slice(part)
                 part, size = [], 0
@@ -49,22 +50,30 @@ class Shingler:
             yield from self._slice(part)
 
     def _slice(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        codes = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-        if len(self.up) <= len(codes):
-            self.up, self.down = (_powers(b, len(codes) * 5 // 4 + 1) for b in (_ODD, _INVERSE))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_LETTERS[codes] * self.up[:len(codes)])])
-        ends = np.flatnonzero(codes == 32)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        words = mix((sums[ends] - sums[starts]) * self.down[starts])
-        at = 0
-        for text in texts:
-            n = text.count(b" ") + 1
-            own, at = words[at:at + n], at + n
-            if not text:
+        codes = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_PLAIN), np.uint8)
+        if len(self.up) < len(codes):
+            self.up, self.down = (_powers(b, len(codes) * 5 // 4) for b in (_ODD, _INVERSE))
+        sums = _LETTERS[codes]
+        sums *= self.up[:len(codes)]
+        np.cumsum(sums, out=sums)
+        blank = codes == 32
+        # the last blank before each word, and the last letter of it
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
+        before, last = edges[::2], edges[1::2]
+        words = mix((sums[last] - sums[before]) * self.down[before + 1])
+        runs = words[:max(len(words) - self.width + 1, 0)]
+        runs = mix(runs)
+        for i in range(1, self.width):
+            runs = mix(runs + words[i:i + len(runs)])
+        bounds = np.searchsorted(before, np.cumsum([0] + [len(t) + 1 for t in texts])).tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            if end - start >= self.width:
+                own = np.sort(runs[start:end - self.width + 1])
+                yield own[np.concatenate([[True], own[1:] != own[:-1]])]
+            elif end > start:
+                total = np.zeros(1, np.uint64)
+                for word in words[start:end]:
+                    total = mix(total + word)
+                yield total
+            else:
                 yield np.empty(0, np.uint64)
-                continue
-            width = min(self.width, n)
-            total = np.zeros(n - width + 1, np.uint64)
-            for i in range(width):
-                total = mix(total + own[i:n - width + 1 + i])
-            yield np.unique(total)
