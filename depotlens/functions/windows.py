@@ -10,6 +10,8 @@ single-window running sum; no task holds more than one bucket of one key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +39,11 @@ def prior_totals(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
         "*", (F.row_number().over(wr) - 1).alias("__in_n"),
         *[F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(before), F.lit(0.0)).alias(f"__in{c}")
           for c in vcols])
-    joined = within.join(offsets, [*keys, "__bucket"], "inner")
+    # null keys form a group of their own, so they join as equals
+    by = [*keys, "__bucket"]
+    offsets = offsets.withColumnsRenamed({k: f"__o_{k}" for k in by})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__o_{k}")) for k in by])
+    joined = within.join(offsets, same, "inner").drop(*[f"__o_{k}" for k in by])
     out = joined.withColumn("prior_count", (F.col("__off_n") + F.col("__in_n")).cast("long"))
     for name, c in zip(values, vcols):
         out = out.withColumn(f"prior_{name}", F.col(f"__off{c}") + F.col(f"__in{c}"))
