@@ -255,140 +255,89 @@ def column_facts(df: DataFrame, table_name: str) -> DataFrame:
         "non_null", "distinct", "min", "std")
 
 
-# Name words of id-like columns, of measures, and of coordinates.
-ID_WORDS = ("id", "key", "pk", "uuid", "guid", "code", "number", "num")
-MEASURE_WORDS = ("price", "cost", "amount", "value", "revenue", "sales", "total", "quantity", "qty", "count", "sum",
-                 "avg", "average", "mean", "weight", "volume", "size", "length", "width", "height", "rate", "ratio",
-                 "percentage", "percent", "score", "metric", "profit", "margin", "income", "expense", "budget",
-                 "forecast")
-GEO_WORDS = ("latitude", "longitude", "coordinate", "coordinates", "geo", "location")
-GEO_WHOLE_WORDS = ("lat", "lon", "lng", "loc")
-
-
-def _contains_any(name: F.Column, words) -> F.Column:
-    return reduce(lambda a, b: a | b, [name.contains(w) for w in words])
-
-
-def candidates(facts: DataFrame) -> DataFrame:
-    """Adds id, measure and geographic candidate flags to column facts."""
-    name = F.lower(F.col("column_name"))
-    ratio = F.when(F.col("rows") > 0, F.col("distinct") / F.col("rows")).otherwise(F.lit(0.0))
-    id_word = _contains_any(name, ID_WORDS)
-    is_id = (F.col("type_class").isin("numeric", "string")
-             & F.when(id_word, ratio > 0.95).otherwise(ratio > 0.99))
-    measure = (F.col("type_class") == "numeric") & ~is_id & (
-        _contains_any(name, MEASURE_WORDS)
-        | (~id_word & (F.col("min") >= 0) & (F.col("std") > 0)))
-    whole = "|".join(GEO_WHOLE_WORDS)
-    geo = _contains_any(name, GEO_WORDS) | name.rlike(rf"(^|[^a-z])({whole})([^a-z]|$)")
-    return facts.withColumns({"is_id_candidate": F.coalesce(is_id, F.lit(False)),
-                              "is_measure_candidate": F.coalesce(measure, F.lit(False)),
-                              "is_geo_candidate": geo})
-
-
-# Semantic role rules: (role, confidence, regex on the lower-cased column name,
-# extra condition name). Substring rules are plain alternations; "whole word"
-# rules are anchored on non-letters.
-ROLE_RULES = [
-    ("entity", 0.60, r"entity|object|item|asset|resource", None),
-    ("product_item", 0.70, r"product|item|sku|goods|merchandise|article", None),
-    ("customer", 0.70, r"customer|client|buyer|purchaser|consumer|user", None),
-    ("supplier", 0.70, r"supplier|vendor|seller|provider|manufacturer", None),
-    ("quantity", 0.75, r"quantity|qty|amount|volume|units|num_|number_of|(^|[^a-z])count([^a-z]|$)", None),
-    ("price_revenue_value", 0.75, r"revenue|sales|gross|net|turnover|income", None),
-    ("category", 0.70, r"category|type|class|group|segment|genre|kind|classification", "low_cardinality_text"),
-    ("status", 0.70, r"status|state|condition|flag|is_|has_|active|enabled", None),
-    ("inventory_stock", 0.70, r"stock|inventory|on_hand|available|quantity_on_hand|qoh|level", "numeric"),
-    ("origin", 0.65, r"origin|departure|pickup|(?<![a-z])from_(?![a-z])", None),
-    ("destination", 0.65, r"destination|arrival|dropoff|drop_off|(^|[^a-z])(dest|to_|delivery)([^a-z]|$)", None),
-    ("latitude", 0.80, r"latitude|(^|[^a-z])lat([^a-z]|$)", None),
-    ("longitude", 0.80, r"longitude|(^|[^a-z])(lon|lng)([^a-z]|$)|(?<![a-z])long(?![a-z_])", None),
-    ("loss_damage", 0.70, r"loss|damage|damaged|defect|broken|lost|shrinkage|waste", None),
-    ("expiry", 0.75, r"expiry|expiration|expire|exp_date|best_before|use_by|shelf_life", None),
-    ("delivery_shipment", 0.70, r"delivery|shipment|ship|dispatch|tracking|carrier|logistics", None),
-]
-DATE_NAME = r"date|time|timestamp|created|updated|modified"
+# Roles of columns in order, stock and purchase tables: the words of a column name that speak for
+# the role, and the type its values must have (None: any).
+ROLE_WORDS = {
+    "product_item": (["product", "sku"], None),
+    "customer": (["customer", "shopper"], None),
+    "supplier": (["supplier", "seller", "merchant"], None),
+    "quantity": (["quantity", "qty", "units", "moq"], "numeric"),
+    "price_revenue_value": (["price", "cost", "freight", "revenue"], "numeric"),
+    "inventory_stock": (["stock", "inventory", "hand", "reserved"], "numeric"),
+    "latitude": (["latitude", "lat"], "numeric"),
+    "longitude": (["longitude", "lng", "lon"], "numeric"),
+    "loss_damage": (["damaged", "lost", "scrapped"], "numeric"),
+    "expiry": (["expiry", "expires"], "datetime"),
+    "delivery_shipment": (["delivery", "delivered", "shipping", "shipment", "carrier"], None),
+    "category": (["category", "type", "network"], "string"),
+    "status": (["status"], "string"),
+    "origin": (["origin"], None),
+    "destination": (["destination"], None),
+}
+NAME_CONFIDENCE = 0.6
+
+
+def _name_words() -> F.Column:
+    return F.split(F.lower("column_name"), "[^a-z]+")
 
 
 def semantic_roles(facts: DataFrame) -> DataFrame:
-    """Roles per column with confidence; a column may carry several roles.
+    """Roles per column with confidence; a column may carry several roles, or none.
 
-    One pass over the column facts: every rule yields a (role, confidence)
-    struct or null, and the non-null ones are exploded into rows.
+    A role needs a matching whole word in the column's name and values of the
+    right type. Timestamps and dates are ``date_time`` whatever their name.
+    ``id_key`` marks columns named as ids, and text that never repeats. The
+    confidence starts at 0.6 and grows to 1 with the share of rows that have a value.
     """
-    c = candidates(facts)
-    name = F.lower(F.col("column_name"))
-    dated = ~F.col("is_id_candidate") & (name.rlike(DATE_NAME) | (F.col("type_class") == "datetime"))
-    low_card = (F.col("type_class") == "string") & (F.col("distinct") < 0.5 * F.col("rows"))
-    hits = [F.when(F.col("is_id_candidate"), F.struct(F.lit("id_key").alias("role"), F.lit(0.80).alias("confidence"))),
-            F.when(dated, F.struct(F.lit("date_time").alias("role"),
-                                   F.when(F.col("type_class") == "datetime", 0.90).otherwise(0.50)
-                                   .alias("confidence")))]
-    for role, conf, pattern, extra in ROLE_RULES:
-        cond = name.rlike(pattern)
-        if extra == "numeric":
-            cond = cond & (F.col("type_class") == "numeric")
-        elif extra == "low_cardinality_text":
-            cond = cond | low_card
-        hits.append(F.when(cond, F.struct(F.lit(role).alias("role"), F.lit(conf).alias("confidence"))))
-    found = F.filter(F.array(*hits), lambda h: h.isNotNull())
-    return (c.select("table_name", "column_name", F.explode(found).alias("h"))
-            .select("table_name", "column_name", "h.role", F.col("h.confidence").cast("double").alias("confidence")))
-
-
-# Capabilities: (name, required role groups, optional roles). A required group
-# is satisfied by any of its roles; "numeric" and "categorical" stand for any
-# numeric column and any low-cardinality text column.
-CAPABILITY_RULES = [
-    ("trend_analysis", [["date_time"], ["price_revenue_value", "quantity", "inventory_stock", "measure", "numeric"]],
-     ["price_revenue_value", "quantity", "inventory_stock", "entity", "product_item", "customer", "category"]),
-    ("inventory_analysis", [["inventory_stock"]], ["product_item", "date_time", "entity", "category"]),
-    ("expiry_analysis", [["expiry"]], ["product_item", "entity", "inventory_stock", "category"]),
-    ("geospatial_analysis", [["latitude"], ["longitude"]], ["entity", "category", "price_revenue_value"]),
-    ("route_analysis", [["origin"], ["destination"]],
-     ["date_time", "entity", "delivery_shipment", "price_revenue_value"]),
-    ("supplier_analysis", [["supplier"]],
-     ["quantity", "price_revenue_value", "date_time", "status", "delivery_shipment"]),
-    ("loss_analysis", [["loss_damage"]], ["entity", "origin", "destination", "latitude", "longitude", "date_time"]),
-    ("statistical_analysis", [["numeric"]], ["price_revenue_value", "quantity", "inventory_stock"]),
-    ("categorical_analysis", [["categorical"]], ["category", "status", "product_item", "customer", "supplier"]),
-]
+    words = _name_words()
+    filled = F.when(F.col("rows") > 0, F.col("non_null") / F.col("rows")).otherwise(0.0)
+    unique_text = (F.col("type_class") == "string") & (F.col("non_null") > 1) & (F.col("distinct") == F.col("non_null"))
+    tests = {"id_key": (F.element_at(words, -1) == "id") | unique_text, "date_time": F.col("type_class") == "datetime"}
+    for role, (names, kind) in ROLE_WORDS.items():
+        named = F.arrays_overlap(words, F.array(*[F.lit(w) for w in names]))
+        tests[role] = named if kind is None else named & (F.col("type_class") == kind)
+    roles = F.array_compact(F.array(*[F.when(test, F.lit(role)) for role, test in tests.items()]))
+    return facts.select("table_name", "column_name", F.explode(roles).alias("role"),
+                        F.round(NAME_CONFIDENCE + (1 - NAME_CONFIDENCE) * filled, 2).alias("confidence"))
+
+
+# What each analysis needs: one column of every role listed. "measure" is any numeric column that is
+# neither an id nor a coordinate, "grouping" any text whose values repeat.
+ANALYSIS_NEEDS = {
+    "trend_analysis": ["date_time", "measure"],
+    "inventory_analysis": ["inventory_stock"],
+    "expiry_analysis": ["expiry"],
+    "geospatial_analysis": ["latitude", "longitude"],
+    "route_analysis": ["origin", "destination"],
+    "supplier_analysis": ["supplier"],
+    "loss_analysis": ["loss_damage"],
+    "statistical_analysis": ["measure"],
+    "categorical_analysis": ["grouping"],
+}
 
 
 def capabilities(facts: DataFrame, roles: DataFrame) -> DataFrame:
-    """Per table and capability: available, confidence (0.7 mean required + 0.3 mean optional), reason.
+    """Per table and analysis: available, confidence and, where it is not available, what is missing.
 
-    Each table's role evidence becomes one map (role -> best confidence,
-    roles without a confidence count 0.5); every capability is then a set of
-    expressions over that map.
+    An analysis is as sure as the least sure of the roles it needs, each taken
+    at the table's best column for it.
     """
-    c = candidates(facts)
-    none = F.lit(None).cast("double")
-    pseudo = union_all([
-        c.where(F.col("type_class") == "numeric").select("table_name", "column_name", F.lit("numeric").alias("role"),
-                                                         none.alias("confidence")),
-        c.where(F.col("is_measure_candidate")).select("table_name", "column_name", F.lit("measure").alias("role"),
-                                                      none.alias("confidence")),
-        c.where((F.col("type_class") == "string") & (F.col("distinct") < 0.5 * F.col("rows")))
-         .select("table_name", "column_name", F.lit("categorical").alias("role"), none.alias("confidence")),
-    ])
-    evidence = (roles.unionByName(pseudo).groupBy("table_name", "role")
-                .agg(F.max(F.coalesce("confidence", F.lit(0.5))).alias("evidence")))
-    per_table = evidence.groupBy("table_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("role", "evidence"))).alias("ev"))
-    ev = F.col("ev")
-    entries = []
-    for cap, required, optional in CAPABILITY_RULES:
-        groups = [F.greatest(*[ev[r] for r in g]) if len(g) > 1 else ev[g[0]] for g in required]
-        available = reduce(lambda a, b: a & b, [g.isNotNull() for g in groups])
-        req_mean = reduce(lambda a, b: a + b, [F.coalesce(g, F.lit(0.0)) for g in groups]) / len(groups)
-        opt_mean = reduce(lambda a, b: a + b, [F.coalesce(ev[r], F.lit(0.0)) for r in optional]) / len(optional)
-        conf = F.round(0.7 * req_mean + 0.3 * opt_mean, 2)
-        missing = F.array_compact(F.array(*[F.when(g.isNull(), F.lit(" or ".join(grp)))
-                                            for g, grp in zip(groups, required)]))
-        entries.append(F.struct(
-            F.lit(cap).alias("capability"), available.alias("available"),
-            F.when(available, conf).otherwise(F.lit(0.0)).alias("confidence"),
-            F.when(available, F.lit(None).cast("string"))
-            .otherwise(F.concat(F.lit("missing required: "), F.array_join(missing, ", "))).alias("reason")))
-    return stack_structs(per_table, ["table_name"], entries)
+    place = roles.where(F.col("role").isin("id_key", "latitude", "longitude")).select("table_name", "column_name")
+    filled = (F.col("non_null") / F.col("rows")).alias("confidence")
+    held = facts.where("non_null > 0")
+    measures = held.where("type_class = 'numeric'").join(place, ["table_name", "column_name"], "left_anti").select(
+        "table_name", F.lit("measure").alias("role"), filled)
+    groupings = held.where("type_class = 'string' and distinct < non_null").select(
+        "table_name", F.lit("grouping").alias("role"), filled)
+    best = union_all([roles.select("table_name", "role", "confidence"), measures, groupings]).groupBy(
+        "table_name", "role").agg(F.max("confidence").alias("confidence"))
+    needs = facts.sparkSession.createDataFrame([(a, r) for a, needed in ANALYSIS_NEEDS.items() for r in needed],
+                                               "capability string, role string")
+    asked = facts.select("table_name").distinct().crossJoin(F.broadcast(needs))
+    per = asked.join(best, ["table_name", "role"], "left").groupBy("table_name", "capability").agg(
+        F.min(F.coalesce("confidence", F.lit(0.0))).alias("least"),
+        F.array_sort(F.collect_list(F.when(F.col("confidence").isNull(), F.col("role")))).alias("missing"))
+    available = F.size("missing") == 0
+    return per.select("table_name", "capability", available.alias("available"),
+                      F.when(available, F.round("least", 2)).otherwise(0.0).alias("confidence"),
+                      F.when(~available, F.concat(F.lit("no column for "), F.array_join("missing", ", "))).alias("reason"))

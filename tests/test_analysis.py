@@ -91,6 +91,17 @@ def test_types_roles_capabilities(spark):
     assert not caps["route_analysis"].available and caps["route_analysis"].confidence == 0.0
 
 
+def test_roles_follow_names_and_types(spark):
+    df = spark.createDataFrame([("W1", "primary", 2.0, 3.0, 1.5, dt.datetime(2024, 1, 1)), ("W1", "primary", 2.0, 3.0, 1.5, None)],
+                               "warehouse_id string, network string, price double, unit_cost double, freight_value double, "
+                               "created_at timestamp")
+    roles = {(r.column_name, r.role): r.confidence for r in prof.semantic_roles(prof.column_facts(df, "t")).collect()}
+    assert set(roles) == {("warehouse_id", "id_key"), ("network", "category"), ("price", "price_revenue_value"),
+                          ("unit_cost", "price_revenue_value"), ("freight_value", "price_revenue_value"),
+                          ("created_at", "date_time")}
+    assert roles["price", "price_revenue_value"] == 1.0 and roles["created_at", "date_time"] == 0.8
+
+
 def test_trend_fit_small(spark):
     start = dt.datetime(2024, 1, 1)
     rows = spark.createDataFrame([(start + dt.timedelta(days=i), float(i + 1)) for i in range(5)], "t timestamp, y double")
