@@ -162,4 +162,4 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The rows of ``docs`` without repeated texts, all columns unchanged."""
     keyed = with_row_key(docs)
     gone = text_groups(keyed, id_col=id_col, text_col=text_col).where("not kept").select(ROW)
-    return keyed.join(gone, ROW, "left_anti").drop(ROW)
+    return keyed.join(gone, ROW, "left_anti").select(*docs.columns)

@@ -45,8 +45,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
-    docs = with_row_key(table(spark, data_dir, "documents"))
-    return shingle_join.join_similar(docs, width=3, percent=90).drop(ROW)
+    return shingle_join.join_similar(table(spark, data_dir, "documents"), width=3, percent=90).drop(ROW)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,21 @@ ROW = "_row_key"
 def with_row_key(df: DataFrame) -> DataFrame:
     """Add a long column that tells rows apart, also repeated rows and rows without an id.
 
-    The key follows from a row's place in its input split, so ``df`` should read
-    stored files: then every pass over it, and every rerun of a lost task, gives
-    the same keys.
+    The key follows from a row's place in its input split, and Spark may split the
+    same files differently on the next pass. So a new key is good for one pass;
+    steps that meet the rows again need ``with_stored_row_key``. A key that ``df``
+    already has stays.
     """
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    return df if ROW in df.columns else df.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def with_stored_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a row key that is the same on every pass.
+
+    A key that ``df`` already has is taken to be read from files; otherwise the
+    rows are written once with a new one.
+    """
+    return df if ROW in df.columns else stored(with_row_key(df), "rows")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.components import components
-from depotlens.llm.rows import ROW, stored
+from depotlens.llm.rows import ROW, stored, with_stored_row_key
 from depotlens.llm.shingles import Shingler, mix
 
 COUNT_BITS = 21
@@ -212,9 +212,11 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     and the first row with that id is kept. A text with fewer words than a shingle
     has one shingle of them all; a null text or one without words has none and is
     linked with nothing. Rows without an id can be linked but come last in their
-    component. ``docs`` must read stored files and have a row key.
+    component. A row key that ``docs`` has must be read from files; without one, ids
+    and texts are written once with a new key, which all passes then read.
     """
     spark = docs.sparkSession
+    docs = with_stored_row_key(docs.select(*(c for c in docs.columns if c in (ROW, id_col, text_col))))
     texts = docs.select(F.col(ROW).alias("row"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     counts = shingle_counts(texts, width)
     limit = small_set_limit(counts, percent)

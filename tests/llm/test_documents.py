@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from depotlens.llm import exact_dedup, mixing, quality, secret_scan, shingle_join
 from depotlens.llm.rows import ROW, with_row_key
 
@@ -77,6 +78,22 @@ def test_similar_documents_match_all_pairs(stored_rows, monkeypatch):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_similar_documents_survive_other_file_splits(spark, stored_rows):
+    rng = random.Random(4)
+    texts = [" ".join(words(rng, 40)) for _ in range(60)]
+    docs = stored_rows([(i, texts[i % 60] + " end" * (i // 60), "s", 0, 0, 0) for i in range(120)], SCHEMA, parts=6)
+    splits = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(splits, "1")
+        joined = shingle_join.join_similar(docs, 3, 90)
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+        spark.conf.set(splits, "100")
+        assert sorted((r.doc_id, r.component_id) for r in joined.collect()) == [(i, i % 60) for i in range(120)]
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+    finally:
+        spark.conf.unset(splits)
+
+
 def test_mix_reaches_targets(stored_rows):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.choice([1, 3, 10, 40, 200])), rng.choice(["a", "a", "a", "b", "c", "dd", None]), 0, 0, 0)
