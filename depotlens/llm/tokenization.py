@@ -128,9 +128,11 @@ def byte_level_encoder(tokenizer_json: str):
     """A function from a text to its ids (numpy uint32) for a byte-level BPE tokenizer.
 
     Special strings inside a text become their special ids, as the tokenizer's
-    own library does by default.
+    own library does by default. That library also encodes the texts that the
+    faster one cannot split, such as those with a million blanks in a row.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(tokenizer_json)
     byte_of = {c: b for b, c in byte_letters().items()}
@@ -139,7 +141,15 @@ def byte_level_encoder(tokenizer_json: str):
              if token not in special}
     encoding = tiktoken.Encoding("from-file", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks,
                                  special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    whole = Tokenizer.from_str(tokenizer_json)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 _WORKER: dict[tuple[str, str], object] = {}

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from depotlens.llm import grammar_store, packing, token_counts
-from depotlens.llm.tokenization import tokenizer_file
+from depotlens.llm.tokenization import byte_level_encoder, tokenizer_file
 from depotlens.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, id string, n long, length int"
@@ -81,6 +81,12 @@ def test_packing_places_every_id_once(docs):
         assert at <= 2048 and at & (at - 1) == 0
 
 
+def test_byte_level_ids_of_a_million_blanks():
+    spec = tokenizer_file("byte_bpe_50k.json")
+    text = "a <|endoftext|>" + " " * 1_000_010 + "b"
+    assert byte_level_encoder(spec)(text).tolist() == Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_examples_whole_within_all_limits(spark):
     rng = np.random.default_rng(4)
     rows = [(i, int(n), int(n * rng.random())) for i, n in enumerate(rng.integers(1, 900, 700))]
