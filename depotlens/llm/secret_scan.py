@@ -2,7 +2,7 @@
 
 Everything here is Spark SQL expressions over one scan; nothing is shuffled.
 Fixed patterns find the first three kinds. For the fourth, each long run of key
-characters with letters and digits is tested for randomness over the alphabet of
+characters, unless of digits alone, is tested for randomness over the alphabet of
 its inferred encoding: uniform characters (chi-squared), runs above and below
 the middle, and correlation of neighbours. Runs that fail are dismissed under
 false-discovery control within the document, in which longer runs weigh more
@@ -18,7 +18,9 @@ ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-RUN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# 20 key characters or more, of which '=' is one only as padding at the end: in name=value, the value is a run of its own.
+RUN = (r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{20,}+(?:={1,6}(?![A-Za-z0-9+/_=-]))?"
+       r"|(?:[A-Za-z0-9+/_-]{19}=|[A-Za-z0-9+/_-]{18}==)={0,5}(?![A-Za-z0-9+/_=-]))")
 KINDS = ("assign", "access", "hex", "random")
 FALSE_DISMISSALS = 0.01
 
@@ -27,9 +29,12 @@ LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ENCODINGS = (
     ("[0-9a-f]+", DIGITS + "abcdef"),
     ("[0-9A-F]+", DIGITS + "ABCDEF"),
+    ("[a-z]+", LOWER),
+    ("[A-Z]+", LOWER.upper()),
     ("[A-Z2-7]+=*", LOWER.upper() + "234567"),
     ("[0-9a-z]+", DIGITS + LOWER),
     ("[0-9A-Z]+", DIGITS + LOWER.upper()),
+    ("[A-Za-z]+", LOWER.upper() + LOWER),
     ("[0-9A-Za-z]+", DIGITS + LOWER.upper() + LOWER),
     ("[0-9A-Za-z_-]+=*", DIGITS + LOWER.upper() + LOWER + "-_"),
 )

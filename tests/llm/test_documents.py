@@ -132,6 +132,23 @@ def test_secrets_match_patterns(stored_rows):
     assert f"random:0:{len(blob)}" in got[8].spans and "random" not in got[9].spans
 
 
+def test_random_runs_after_names_and_without_digits(stored_rows):
+    rng = random.Random(6)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    # made-up tokens: text before, alphabet, length, padding
+    cases = [("auth=", "0123456789ABCDEF", 40, ""), ("?sig=", upper + "234567", 40, ""), ("x ", upper + lower, 20, ""),
+             ("key_of_the_long_named_service=", upper + lower + "0123456789", 40, ""), ("x ", lower, 64, ""), ("v=", upper + lower, 18, "==")]
+    rows = [(i, before + "".join(rng.choices(letters, k=n)) + end, "s", 0, 0, 0)
+            for i, (before, letters, n, end) in enumerate(case for case in cases for _ in range(200))]
+    kept = collections.Counter()
+    for r in secret_scan.scan_secrets(stored_rows(rows, SCHEMA)).collect():
+        before, _, n, end = cases[r.doc_id // 200]
+        kept[r.doc_id // 200] += f"random:{len(before)}:{len(before) + n + len(end)}" in r.spans.split(",")
+    assert all(kept[i] >= 188 for i in range(len(cases))), kept
+    regular = stored_rows([(0, "auth=" + "ab" * 20, "s", 0, 0, 0), (1, "=" * 50, "s", 0, 0, 0)], SCHEMA)
+    assert all("random" not in r.spans for r in secret_scan.scan_secrets(regular).collect())
+
+
 def test_quality_learns_held_out_texts(spark, stored_rows):
     rng = random.Random(1)
     rows, labels = [], []
