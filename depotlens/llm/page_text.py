@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,20 +47,46 @@ NO_CONTENT_NAMES = frozenset(
     "comment comments commentlist respond reply replies disqus share sharing social newsletter subscribe signup "
     "login search form contentinfo complementary related".split())
 PAGE_HEADER_NAMES = frozenset("header masthead topbar".split())
+# Words that may stand before and after these in one name, as in site-footer or comment-area.
+PLACES = frozenset("site page main top bottom left right primary secondary global".split())
+HOLDERS = frozenset("area bar box container inner items links list section slot unit wrap wrapper".split())
+NEVER_BY_NAME = frozenset("html body main article".split())
+IN_HEAD = frozenset("base link meta".split())  # besides elements that are skipped whole
 # An open element of the first kind ends when one of the second kind begins.
 IMPLIED_END = {"p": CONTENT | frozenset("div ul ol dl table section article hr".split()), "li": {"li"},
                "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
                "option": {"option"}}
 
 
+def _means(name: str, words: frozenset[str]) -> bool:
+    """Whether a whole name says one of ``words``: has-sidebar and comments-open do not."""
+    parts = re.sub(r"(?:[0-9]+x[0-9]+|[^a-z])+", " ", name).split()
+    while parts and parts[0] in PLACES:
+        del parts[0]
+    return "".join(parts) in words or bool(parts) and parts[0] in words and all(p in words | HOLDERS for p in parts)
+
+
+@lru_cache(maxsize=65536)
+def _judged(names: str) -> tuple[bool, bool, bool]:
+    """Whether an element's names say that it is no content, a header, or the main part."""
+    each = names.split()
+    no_content = any(_means(n, NO_CONTENT_NAMES) for n in each)
+    main = "main" in each or not no_content and "main" in re.split(r"[^a-z]+", names)
+    return no_content, any(_means(n, PAGE_HEADER_NAMES) for n in each), main
+
+
 class Page:
     """A page as runs of text with their element paths, in page order."""
 
     def __init__(self, source: str):
         self.runs: list[tuple[str, bool, bool, str]] = []  # path, in the article, content, text
         self.children: dict[str, list[str]] = {}
-        # open elements: tag, path, in the article, content
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, True)]
+        # while reading, runs and open elements have the number of their article (0: none) and
+        # those of the elements around them whose names say that they are no content
+        self.read: list[tuple[str, int, bool, tuple[int, ...], str]] = []
+        self.open: list[tuple[str, str, int, bool, tuple[int, ...]]] = [("", "", 0, True, ())]
+        self.articles: list[tuple[str, tuple[int, ...]]] = [("", ())]  # tag, named elements around it
+        self.named = 0
         at = 0
         for token in _TOKEN.finditer(source):
             self._text(source[at:token.start()])
@@ -69,17 +97,37 @@ class Page:
             elif tag:
                 self._start(tag, token["attrs"])
         self._text(source[at:])
+        around = self._around_article()
+        self.runs = [(path, article > 0, content and around.issuperset(named), text)
+                     for path, article, content, named, text in self.read]
+
+    def _around_article(self) -> frozenset[int]:
+        """Named elements that hold the page's article, and so are content whatever their names say.
+
+        That is an article outside all such elements, or else the one that says most.
+        """
+        said: Counter[int] = Counter()
+        for _, article, content, named, text in self.read:
+            if article and content and named == self.articles[article][1] and text.strip():
+                said[article] += len(text)
+        if not said:
+            return frozenset()
+        return frozenset(self.articles[max(said, key=lambda i: (self.articles[i] == ("article", ()), said[i]))][1])
 
     def _text(self, text: str) -> None:
         if text:
-            _, path, article, content = self.open[-1]
-            self.runs.append((path, article, content, html.unescape(text) if "&" in text else text))
+            if self.open[-1][0] == "head" and text.strip():
+                del self.open[-1]
+            _, *place = self.open[-1]
+            self.read.append((*place, html.unescape(text) if "&" in text else text))
 
     def _break(self) -> None:
-        _, path, article, content = self.open[-1]
-        self.runs.append((path, article, content, " "))
+        _, *place = self.open[-1]
+        self.read.append((*place, " "))
 
     def _start(self, tag: str, attrs: str) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            del self.open[-1]
         if tag not in INLINE:
             for i in range(len(self.open) - 1, 0, -1):
                 inside = self.open[i][0]
@@ -91,16 +139,20 @@ class Page:
             self._break()
         if tag in VOID:
             return
-        _, path, article, content = self.open[-1]
+        _, path, article, content, named = self.open[-1]
         names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(attrs)).lower() if attrs else ""
-        words = set(re.split(r"[^a-z]+", names)) if names else frozenset()
-        content = content and tag not in NO_CONTENT_TAGS and not words & NO_CONTENT_NAMES
-        if not article and (tag == "header" or words & PAGE_HEADER_NAMES):
-            content = False
+        no_content, header, main = _judged(names) if names else (False, False, False)
+        content = content and tag not in NO_CONTENT_TAGS and (article > 0 or tag != "header")
+        if (no_content or header and not article) and tag not in NEVER_BY_NAME and "main" not in names.split():
+            self.named += 1
+            named = (*named, self.named)
+        if tag in MAIN or main and not article:
+            self.articles.append((tag, named))
+            article = len(self.articles) - 1
         if tag not in INLINE or names:
             self.children.setdefault(path, []).append(tag)
             path = f"{path}/{tag}.{re.sub(r'[0-9]+', '', names)}" if names else f"{path}/{tag}"
-        self.open.append((tag, path, article or tag in MAIN or "main" in words, content))
+        self.open.append((tag, path, article, content, named))
 
     def _end(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):

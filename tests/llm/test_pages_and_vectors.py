@@ -3,7 +3,7 @@
 import numpy as np
 
 from depotlens.llm import vector_dedup
-from depotlens.llm.page_text import extract_text
+from depotlens.llm.page_text import Page, extract_text
 
 
 def test_page_text(stored_rows):
@@ -21,6 +21,18 @@ def test_page_text(stored_rows):
     assert got == sorted((p, want[p], len(want[p])) for p, *_ in pages)
 
 
+def test_names_around_the_article_do_not_discard_it():
+    for page in (
+        "<body class='single has-sidebar'><p>Text</p></body>", "<body class='sidebar'><p>Text</p>",
+        "<div class='content no-sidebar'><p>Text</p></div>", "<article class='post comments-open'><p>Text</p></article>",
+        "<div class='widget'><article>Text</article></div>", "<main><div class=widget><article>Text</article></div></main>",
+        "<head><title>T</title><meta charset=utf-8><body><p>Text</p></body>", "<head><title>T</title><p>Text</p>", "<head><title>T</title>Text",
+        "<article>Text</article><div class=comments><article>A longer answer</article></div>",
+        "<div class='site-footer'>no</div><div class='comment-list'>no</div><div id='ad-300x250'>no</div><p>Text</p>",
+    ):
+        assert Page(page).text() == "Text", page
+
+
 def test_vector_links(stored_rows, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_VECTORS", 40)
     rng = np.random.default_rng(6)
