@@ -4,8 +4,9 @@ The element trees of a site's pages are laid over each other: elements with the
 same path of tags and classes form one node. A node whose elements look alike and
 say the same on all pages is part of the site's frame; one that differs from page
 to page holds content. Entropies over the pages measure both. A page's text is
-what remains of its article without frame nodes and without the elements that
-say themselves that they are menus, adverts, forms and the like.
+what remains of its article without frame nodes, where these say what they say on
+many pages, and without the elements that say themselves that they are menus,
+adverts, forms and the like.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Set
 from functools import lru_cache
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 MIN_PAGES = 10  # different pages that a node must be seen on before its importance counts
 LEAST_IMPORTANCE = 0.15
+# Many pages share what a frame node says if they are MIN_PAGES, or half of those with the node if that is less,
+# and at least this share of them, so that a node has a bounded number of such contents.
+SHARED = 0.001
 SITE_PARTS = 64  # parts into which the pages of one site are dealt when they meet their frame
 CONTENT_WEIGHT = 0.9  # of what an element says, against how its inside is built
 
@@ -164,35 +168,50 @@ class Page:
         if tag not in INLINE:
             self._break()
 
-    def text(self, frame: frozenset[str] = frozenset()) -> str:
-        """The article's text, or the whole page's if it marks none, without frame nodes."""
+    def text(self, frame: Mapping[str, Set[bytes]] = {}) -> str:
+        """The article's text, or the whole page's if it marks none, without frame nodes.
+
+        ``frame`` has the content hashes by which each node is frame; a node that
+        says something else here stays.
+        """
         article = any(a and c and t.strip() for _, a, c, t in self.runs)
         runs = [(p, t) for p, a, c, t in self.runs if c and (a or not article)]
         if frame:
-            inner = [(p, t) for p, t in runs if not any(p == f or p.startswith(f + "/") for f in frame)]
+            here = [f for f, texts in self._said(frame).items() if _content_hash(texts) in frame[f]]
+            inner = [(p, t) for p, t in runs if not any(p == f or p.startswith(f + "/") for f in here)]
             runs = inner if any(t.strip() for _, t in inner) else runs
         return " ".join("".join(t for _, t in runs).split())
 
-    def nodes(self) -> Iterator[tuple[str, bytes, bytes]]:
-        """Path, content hash and hash of the children's tags for every node that may be frame."""
+    def _said(self, nodes: Mapping[str, object] | None = None) -> dict[str, list[str]]:
+        """The texts within each node, or within each of ``nodes``."""
         said: dict[str, list[str]] = {}
         for path, _, content, text in self.runs:
             if content and text.strip():
                 steps = path.split("/")
                 for depth in range(2, len(steps) + 1):
-                    said.setdefault("/".join(steps[:depth]), []).append(text)
-        for path, texts in said.items():
+                    node = "/".join(steps[:depth])
+                    if nodes is None or node in nodes:
+                        said.setdefault(node, []).append(text)
+        return said
+
+    def nodes(self) -> Iterator[tuple[str, bytes, bytes]]:
+        """Path, content hash and hash of the children's tags for every node that may be frame."""
+        for path, texts in self._said().items():
             tag = path.rpartition("/")[2].partition(".")[0]
             if tag not in CONTENT | MAIN and tag not in ("html", "body"):
-                yield path, _short(" ".join("".join(texts).split())), _short(" ".join(self.children.get(path, ())))
+                yield path, _content_hash(texts), _short(" ".join(self.children.get(path, ())))
 
 
 def _short(text: str) -> bytes:
     return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()
 
 
+def _content_hash(texts: list[str]) -> bytes:
+    return _short(" ".join("".join(texts).split()))
+
+
 def site_frames(pages: DataFrame) -> DataFrame:
-    """Frame nodes per site, as (site, frame: array of paths), from rows of (site, html).
+    """Frame nodes per site and what they say on many pages, as (site, frame: array of (path, said)), from rows of (site, html).
 
     Pages with the same main text count once. With m pages, of which c share a
     content (or build), the importance is the entropy of these shares over log m:
@@ -213,15 +232,20 @@ def site_frames(pages: DataFrame) -> DataFrame:
     seen = pages.mapInArrow(nodes, "site string, path string, main binary, said binary, built binary")
     once = seen.groupBy("site", "path", "main").agg(F.min("said").alias("said"), F.min("built").alias("built"))
 
+    def shares(kind: str) -> DataFrame:
+        return once.groupBy("site", "path", kind).agg(F.count("*").alias("c"))
+
     def importance(kind: str) -> DataFrame:
-        shares = once.groupBy("site", "path", kind).agg(F.count("*").alias("c"))
         m = F.sum("c")
-        return shares.groupBy("site", "path").agg(
+        return shares(kind).groupBy("site", "path").agg(
             m.alias("pages"), ((F.log(m) - F.sum(F.col("c") * F.log("c")) / m) / F.log(F.greatest(m, F.lit(2)))).alias(f"by_{kind}"))
 
     scored = importance("said").join(importance("built").drop("pages"), ["site", "path"])
     low = CONTENT_WEIGHT * F.col("by_said") + (1 - CONTENT_WEIGHT) * F.col("by_built") < LEAST_IMPORTANCE
-    return scored.where((F.col("pages") >= MIN_PAGES) & low).groupBy("site").agg(F.collect_list("path").alias("frame"))
+    nodes = scored.where((F.col("pages") >= MIN_PAGES) & low).select("site", "path", "pages")
+    many = F.greatest(F.least(F.lit(MIN_PAGES), F.col("pages") / 2), F.col("pages") * SHARED)
+    return (shares("said").join(nodes, ["site", "path"]).where(F.col("c") >= many)
+            .groupBy("site").agg(F.collect_list(F.struct("path", "said")).alias("frame")))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -237,9 +261,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     frames = site_frames(rows.select("site", "html")).select(
         F.col("site").alias("of"), "frame", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))).alias("part"))
 
+    def by_path(frame: list[dict] | None) -> dict[str, set[bytes]]:
+        out: dict[str, set[bytes]] = {}
+        for node in frame or ():
+            out.setdefault(node["path"], set()).add(node["said"])
+        return out
+
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Page(source).text(frozenset(frame or ()))
+            found = [Page(source).text(by_path(frame))
                      for source, frame in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],

@@ -33,6 +33,13 @@ def test_names_around_the_article_do_not_discard_it():
         assert Page(page).text() == "Text", page
 
 
+def test_frame_nodes_stay_where_they_say_something_of_their_own(stored_rows):
+    body = "<article><h1>Story {}</h1><div class=body>{}</div></article>"
+    pages = [(i, f"http://d.example/{i}", body.format(i, f"Report {i}" if i % 10 == 0 else "For subscribers only")) for i in range(300)]
+    got = {r.page_id: r.text for r in extract_text(stored_rows(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} Report {i}" if i % 10 == 0 else f"Story {i}" for i in range(300)}
+
+
 def test_vector_links(stored_rows, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_VECTORS", 40)
     rng = np.random.default_rng(6)
