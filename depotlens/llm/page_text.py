@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_PAGES = 10  # different pages that a node must be seen on before its importance counts
+FEW_PAGES = 3  # on sites with fewer pages than that, so many that a node must say the same on
 LEAST_IMPORTANCE = 0.15
 # Many pages share what a frame node says if they are MIN_PAGES, or half of those with the node if that is less,
 # and at least this share of them, so that a node has a bounded number of such contents.
@@ -215,7 +216,8 @@ def site_frames(pages: DataFrame) -> DataFrame:
 
     Pages with the same main text count once. With m pages, of which c share a
     content (or build), the importance is the entropy of these shares over log m:
-    0 if all are alike, 1 if all differ.
+    0 if all are alike, 1 if all differ. On a site with few pages, a node is frame
+    if it says the same on all pages that have it.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,11 +240,13 @@ def site_frames(pages: DataFrame) -> DataFrame:
     def importance(kind: str) -> DataFrame:
         m = F.sum("c")
         return shares(kind).groupBy("site", "path").agg(
-            m.alias("pages"), ((F.log(m) - F.sum(F.col("c") * F.log("c")) / m) / F.log(F.greatest(m, F.lit(2)))).alias(f"by_{kind}"))
+            m.alias("pages"), F.count("*").alias("different"), ((F.log(m) - F.sum(F.col("c") * F.log("c")) / m) / F.log(F.greatest(m, F.lit(2)))).alias(f"by_{kind}"))
 
-    scored = importance("said").join(importance("built").drop("pages"), ["site", "path"])
+    scored = importance("said").join(importance("built").drop("pages", "different"), ["site", "path"])
     low = CONTENT_WEIGHT * F.col("by_said") + (1 - CONTENT_WEIGHT) * F.col("by_built") < LEAST_IMPORTANCE
-    nodes = scored.where((F.col("pages") >= MIN_PAGES) & low).select("site", "path", "pages")
+    small = once.groupBy("site").agg(F.approx_count_distinct("main").alias("n")).where(F.col("n") < MIN_PAGES).select("site")
+    same = scored.where(F.col("pages").between(FEW_PAGES, MIN_PAGES - 1) & (F.col("different") == 1)).join(small, "site", "left_semi")
+    nodes = scored.where((F.col("pages") >= MIN_PAGES) & low).unionByName(same).select("site", "path", "pages")
     many = F.greatest(F.least(F.lit(MIN_PAGES), F.col("pages") / 2), F.col("pages") * SHARED)
     return (shares("said").join(nodes, ["site", "path"]).where(F.col("c") >= many)
             .groupBy("site").agg(F.collect_list(F.struct("path", "said")).alias("frame")))

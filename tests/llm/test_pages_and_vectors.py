@@ -40,6 +40,12 @@ def test_frame_nodes_stay_where_they_say_something_of_their_own(stored_rows):
     assert got == {i: f"Story {i} Report {i}" if i % 10 == 0 else f"Story {i}" for i in range(300)}
 
 
+def test_frame_of_small_sites(stored_rows):
+    pages = [(10 * n + i, f"http://s{n}.example/{i}", f"<div class=x>Read us daily</div><p>Story {i}</p>") for n in (2, 3, 9) for i in range(n)]
+    got = {r.page_id: r.text for r in extract_text(stored_rows(pages, "page_id long, url string, html string")).collect()}
+    assert got == {p: f"Story {p % 10}" if p >= 30 else f"Read us daily Story {p % 10}" for p, *_ in pages}
+
+
 def test_vector_links(stored_rows, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_VECTORS", 40)
     rng = np.random.default_rng(6)
