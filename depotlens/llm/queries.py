@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import exact_dedup, grammar_store, mixing, packing, page_text, quality, secret_scan
-from depotlens.llm import shingle_join, token_counts, vector_dedup
+from depotlens.llm import centroid_clusters, exact_dedup, grammar_store, mixing, packing, page_text, personal_data
+from depotlens.llm import quality, secret_scan, shingle_join, source_divergence, token_counts, vector_dedup
 from depotlens.llm.rows import ROW, with_row_key
 from depotlens.llm.tokenization import tokenizer_file
 from depotlens.session import checkpoint_dir
@@ -92,3 +92,18 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
     grammar_store.write_token_store(table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), path)
     return grammar_store.read_token_store(spark.read.parquet(path))
+
+
+def compared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, and by which words."""
+    return source_divergence.compare_sources(table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by position."""
+    return personal_data.count_personal_data(table(spark, data_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after five rounds with 40 centroids."""
+    return centroid_clusters.cluster_vectors(table(spark, data_dir, "embeddings"))
