@@ -11,6 +11,8 @@ since the tests tell more about them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ RUN = (r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{20,}+(?:={1,6}(?![A-Za-z0-9+/_=-
        r"|(?:[A-Za-z0-9+/_-]{19}=|[A-Za-z0-9+/_-]{18}==)={0,5}(?![A-Za-z0-9+/_=-]))")
 KINDS = ("assign", "access", "hex", "random")
 FALSE_DISMISSALS = 0.01
+BLOCK_MATCHES = 512
 
 LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 # Encodings from the narrowest on: the characters a run may have, and the alphabet in order.
@@ -41,27 +44,42 @@ ENCODINGS = (
 WIDEST = DIGITS + LOWER.upper() + LOWER + "+/"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str, at_least: int = 0) -> Column:
     """Spans (start, end, value) of a pattern's leftmost, non-overlapping matches, in code points.
 
     The text between matches and the matches take turns, so adding up their
-    lengths gives the positions. ``at_least``: of group 2, in characters.
+    lengths gives the positions: first within blocks of matches, then over the
+    blocks, since every step of a sum copies the list it extends. ``at_least``:
+    of group 2, in characters.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if at_least else found
-    rows = F.zip_with(F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.struct(
+    rows = F.filter(F.zip_with(F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.struct(
         F.length(gap).alias("gap"), F.length(m).alias("n"), m.alias("value"))), groups,
-        lambda r, g: F.struct(r["gap"].alias("gap"), r["n"].alias("n"), r["value"].alias("value"), F.length(g).alias("g")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,g:int>>")
-    spans = F.aggregate(
-        F.filter(rows, lambda r: r["n"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("out")),
-        lambda acc, r: F.struct(
+        lambda r, g: F.struct(r["gap"].alias("gap"), r["n"].alias("n"), r["value"].alias("value"), F.length(g).alias("g"))),
+        lambda r: r["n"].isNotNull())
+
+    def place(block: Column) -> Column:
+        none = F.array().cast("array<struct<start:int,end:int,value:string,g:int>>")
+        return F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda acc, r: F.struct(
             (acc["at"] + r["gap"] + r["n"]).alias("at"),
-            F.concat(acc["out"], F.array(F.struct(
+            F.concat(acc["spans"], F.array(F.struct(
                 (acc["at"] + r["gap"]).alias("start"), (acc["at"] + r["gap"] + r["n"]).alias("end"),
-                r["value"].alias("value"), r["g"].alias("g")))).alias("out")),
-        lambda acc: acc["out"])
+                r["value"].alias("value"), r["g"].alias("g")))).alias("spans")))
+
+    def join(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"])))
+        return F.flatten(F.zip_with(blocks, begins, lambda b, begin: F.coalesce(F.transform(b["spans"], lambda s: F.struct(
+            (s["start"] + begin).alias("start"), (s["end"] + begin).alias("end"), s["value"].alias("value"), s["g"].alias("g"))), F.array())))
+
+    spans = bound(rows, lambda all_rows: bound(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_rows) / BLOCK_MATCHES).cast("int")),
+        lambda b: place(F.slice(all_rows, b * BLOCK_MATCHES + 1, BLOCK_MATCHES))), join))
     return F.filter(spans, lambda s: s["g"] >= at_least) if at_least else spans
 
 
@@ -111,17 +129,20 @@ def random_runs(text: Column) -> Column:
     tested = F.transform(runs, lambda r: F.struct(
         randomness(r["value"]).alias("p"), r["start"].alias("start"), r["end"].alias("end")))
 
-    def survivors(x: Column) -> Column:
-        total = F.aggregate(x["runs"], F.lit(0.0), lambda acc, r: acc + (r["end"] - r["start"]))
+    def weighted(x: Column) -> Column:
         # a run's chance is divided by its weight: its length over the mean length
-        weighted = F.array_sort(F.transform(x["runs"], lambda r: F.struct(
-            (r["p"] * total / F.size(x["runs"]) / (r["end"] - r["start"])).alias("p"),
-            r["start"].alias("start"), r["end"].alias("end"))))
-        dismissed = F.coalesce(F.array_max(F.transform(weighted, lambda r, i: F.when(
-            r["p"] <= (i + 1) * FALSE_DISMISSALS / F.size(weighted), i + 1).otherwise(0))), F.lit(0))
-        return F.filter(weighted, lambda r, i: i >= dismissed)
-
-    return F.flatten(F.transform(F.array(F.struct(tested.alias("runs"))), survivors))
+        return F.array_sort(F.transform(x["runs"], lambda r: F.struct(
+            (r["p"] * x["mean"] / (r["end"] - r["start"])).alias("p"), r["start"].alias("start"), r["end"].alias("end"))))
+
+    def survivors(runs: Column) -> Column:
+        n = F.size(runs)
+        dismissed = F.coalesce(F.array_max(F.transform(
+            runs, lambda r, i: F.when(r["p"] <= (i + 1) * FALSE_DISMISSALS / n, i + 1).otherwise(0))), F.lit(0))
+        return bound(F.struct(runs.alias("runs"), dismissed.alias("dismissed")), lambda x: F.filter(x["runs"], lambda r, i: i >= x["dismissed"]))
+
+    with_mean = bound(tested, lambda rows: F.struct(rows.alias("runs"), (F.aggregate(
+        rows, F.lit(0.0), lambda acc, r: acc + (r["end"] - r["start"])) / F.greatest(F.size(rows), F.lit(1))).alias("mean")))
+    return bound(bound(with_mean, weighted), survivors)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
