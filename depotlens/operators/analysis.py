@@ -17,6 +17,7 @@ from depotlens.functions.joins import broadcast_if_small
 from depotlens.functions.quantiles import exact_percentiles
 from depotlens.functions.stats import adjusted_kurtosis, adjusted_skewness
 from depotlens.functions.text import norm_upper_or_unknown
+from depotlens.session import checkpoint_dir
 
 KEY = ["table_name", "column_name"]
 
@@ -28,6 +29,12 @@ def long_values(parts: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def table_values(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+    """(table_name, column_name, x) for several columns of one table, from one pass over it; nulls dropped."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns]))
+    return df.select(F.lit(table_name).alias("table_name"), cells.alias("c")).select("table_name", "c.*").where(F.col("x").isNotNull())
+
+
 def descriptive_statistics(values: DataFrame) -> DataFrame:
     """Per column: n, sample variance, range, IQR, adjusted skewness and kurtosis, mode."""
     stats = values.groupBy(*KEY).agg(
@@ -56,7 +63,9 @@ def outlier_summary(values: DataFrame, min_values: int = 3) -> DataFrame:
         F.stddev_samp("x").alias("__std")).where(F.col("values") >= min_values)
     quart = exact_percentiles(values, KEY, "x", [0.25, 0.5, 0.75]).select(
         *KEY, F.array("p0", "p1", "p2").alias("__q"))
-    base = base.join(quart, KEY, "inner")
+    # one row per column, used three times below
+    checkpoint_dir(values.sparkSession)
+    base = base.join(quart, KEY, "inner").checkpoint()
     med = base.select(*KEY, F.col("__q")[1].alias("__m"))
     dev = values.join(F.broadcast(med), KEY, "inner").select(*KEY, F.abs(F.col("x") - F.col("__m")).alias("d"))
     mad = exact_percentiles(dev, KEY, "d", [0.5]).select(*KEY, F.col("p0").alias("__mad"))
@@ -68,7 +77,7 @@ def outlier_summary(values: DataFrame, min_values: int = 3) -> DataFrame:
         (m - ROBUST_CUTOFF * F.col("__mad") / ROBUST_SCALE).alias("rz_lo"),
         (m + ROBUST_CUTOFF * F.col("__mad") / ROBUST_SCALE).alias("rz_hi"),
         (F.col("__mean") - STANDARD_CUTOFF * F.col("__std")).alias("z_lo"),
-        (F.col("__mean") + STANDARD_CUTOFF * F.col("__std")).alias("z_hi"))
+        (F.col("__mean") + STANDARD_CUTOFF * F.col("__std")).alias("z_hi")).checkpoint()
     x = F.col("x")
     robust = (F.col("__mad") > 0) & (ROBUST_SCALE * F.abs(x - F.col("__m")) / F.col("__mad") > ROBUST_CUTOFF)
     standard = (F.col("__std") > 0) & (F.abs(x - F.col("__mean")) / F.col("__std") > STANDARD_CUTOFF)
@@ -86,25 +95,60 @@ def outlier_summary(values: DataFrame, min_values: int = 3) -> DataFrame:
         *KEY, "r.method", "r.lower", "r.upper", "r.outliers", F.col("values").cast("bigint").alias("values"))
 
 
-def median_gap_days(ts: DataFrame) -> DataFrame:
-    """One row: median gap in days between consecutive distinct timestamps, and the span in days.
+# Outlier methods in the order in which they are tried.
+OUTLIER_METHODS = ("iqr", "robust_z", "standard_z")
+
+
+def outlier_method(summary: DataFrame) -> DataFrame:
+    """Per column, the first method of ``outlier_summary`` that finds an outlier, with its bounds.
+
+    The IQR rule says nothing where both quartiles are equal, since every other
+    value would be an outlier.
+    """
+    place = F.array_position(F.array(*map(F.lit, OUTLIER_METHODS)), F.col("method"))
+    found = summary.where((F.col("outliers") > 0) & ~((F.col("method") == "iqr") & (F.col("lower") == F.col("upper"))))
+    first = F.min_by(F.struct("method", "lower", "upper", "values"), place).alias("chosen")
+    return found.groupBy(*KEY).agg(first).select(*KEY, "chosen.*")
+
+
+def outlying_values(values: DataFrame, methods: DataFrame) -> DataFrame:
+    """The values beyond their column's bounds, with the method that marks them."""
+    beyond = (F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper"))
+    return values.join(F.broadcast(methods), KEY, "inner").where(beyond).select(*KEY, F.col("x").alias("value"), "method")
+
+
+def dated_measures(df: DataFrame, table_name: str, dates: list[str], measures: list[str]) -> DataFrame:
+    """A series (t, y) of every measure over every date column, from one pass over the table."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(d).alias("date_column"), F.lit(m).alias("measure_column"), F.col(d).cast("timestamp").alias("t"),
+                 F.col(m).cast("double").alias("y")) for d in dates for m in measures]))
+    return df.select(F.lit(table_name).alias("table_name"), pairs.alias("p")).select("table_name", "p.*").where(
+        F.col("t").isNotNull() & F.col("y").isNotNull())
+
+
+def _beside(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two tables of one row per key; without keys both have a single row."""
+    return left.join(right, keys, "left") if keys else left.crossJoin(F.broadcast(right))
+
+
+def median_gap_days(ts: DataFrame, keys: list[str] = []) -> DataFrame:
+    """Per series: median gap in days between consecutive distinct timestamps, and the span in days.
 
     Gaps inside an hour come from a window partitioned by hour; the gap across
     hours from each hour's first timestamp to the previous hour's last one,
     over the small per-hour table. No window sorts all timestamps in one task.
     """
-    d = ts.select(F.col("t")).distinct().withColumn("__day", F.date_trunc("hour", "t"))
+    d = ts.select(*keys, "t").distinct().withColumn("__hour", F.date_trunc("hour", "t"))
     secs = F.unix_micros("t") / 1e6
-    inner = (d.select(secs.alias("s"), (secs - F.lag(secs).over(Window.partitionBy("__day").orderBy("t")))
-                      .alias("gap")).where(F.col("gap").isNotNull()).select("gap"))
-    per_day = d.groupBy("__day").agg(F.min("t").alias("__first"), F.max("t").alias("__last"))
-    wd = Window.orderBy("__day")
-    cross = per_day.select((F.unix_micros("__first") / 1e6 - F.lag(F.unix_micros("__last") / 1e6).over(wd))
-                           .alias("gap")).where(F.col("gap").isNotNull())
-    gaps = inner.unionByName(cross)
-    span = d.agg(((F.unix_micros(F.max("t")) - F.unix_micros(F.min("t"))) / 86_400_000_000.0).alias("span_days"))
-    median = exact_percentiles(gaps, [], "gap", [0.5]).select((F.col("p0") / 86400.0).alias("median_gap_days"))
-    return median.crossJoin(span)
+    inner = (d.select(*keys, (secs - F.lag(secs).over(Window.partitionBy(*keys, "__hour").orderBy("t"))).alias("gap"))
+             .where(F.col("gap").isNotNull()))
+    per_hour = d.groupBy(*keys, "__hour").agg(F.min("t").alias("__first"), F.max("t").alias("__last"))
+    before = F.lag(F.unix_micros("__last") / 1e6).over(Window.partitionBy(*keys).orderBy("__hour"))
+    cross = per_hour.select(*keys, (F.unix_micros("__first") / 1e6 - before).alias("gap")).where(F.col("gap").isNotNull())
+    span = d.groupBy(*keys).agg(((F.unix_micros(F.max("t")) - F.unix_micros(F.min("t"))) / 86_400_000_000.0).alias("span_days"))
+    median = exact_percentiles(inner.unionByName(cross), keys, "gap", [0.5]).select(
+        *keys, (F.col("p0") / 86400.0).alias("median_gap_days"))
+    return _beside(span, median, keys)
 
 
 def period_letter(m: Column, span: Column) -> Column:
@@ -123,26 +167,25 @@ def period_start(letter: Column, t: Column) -> Column:
             .otherwise(F.to_date(F.date_trunc("year", t))))
 
 
-def trend_periods(rows: DataFrame) -> DataFrame:
-    """Count, sum and mean of ``y`` per period of ``t``, the period length chosen from the data."""
-    choice = median_gap_days(rows.select("t")).select(
-        period_letter(F.col("median_gap_days"), F.col("span_days")).alias("period"))
-    tagged = rows.crossJoin(F.broadcast(choice)).withColumn("period_start", period_start(F.col("period"), F.col("t")))
-    return tagged.groupBy("period", "period_start").agg(
+def trend_periods(rows: DataFrame, keys: list[str] = []) -> DataFrame:
+    """Count, sum and mean of ``y`` per period of ``t``; each series has a period length chosen from its data."""
+    choice = median_gap_days(rows.select(*keys, "t"), keys).select(
+        *keys, period_letter(F.col("median_gap_days"), F.col("span_days")).alias("period"))
+    tagged = _beside(rows, choice, keys).withColumn("period_start", period_start(F.col("period"), F.col("t")))
+    return tagged.groupBy(*keys, "period", "period_start").agg(
         F.count(F.lit(1)).alias("count"), F.sum("y").alias("sum"), F.avg("y").alias("mean"))
 
 
-def trend_fit(periods: DataFrame, min_periods: int = 3) -> DataFrame:
-    """Least-squares line over period means in period order (x = 0, 1, 2, ...)."""
+def trend_fit(periods: DataFrame, keys: list[str] = [], min_periods: int = 3) -> DataFrame:
+    """Per series, the least-squares line over period means in period order (x = 0, 1, 2, ...)."""
     # one row per period: bounded by the calendar, not by rows
-    w = Window.orderBy("period_start")
-    pts = periods.select((F.row_number().over(w) - 1).cast("double").alias("x"), F.col("mean").alias("y"))
-    a = pts.agg(F.count(F.lit(1)).alias("periods"), F.regr_slope("y", "x").alias("slope"),
-                F.regr_intercept("y", "x").alias("intercept"), F.avg("y").alias("mean_value"),
-                F.stddev_pop("y").alias("std_value"), F.min_by("y", "x").alias("start_value"),
-                F.max_by("y", "x").alias("end_value"),
-                F.sum(F.col("y") * F.col("y")).alias("__syy"), F.sum("y").alias("__sy"))
-    fitted = pts.crossJoin(F.broadcast(a.select("slope", "intercept", "mean_value"))).agg(
+    w = Window.partitionBy(*keys).orderBy("period_start")
+    pts = periods.select(*keys, (F.row_number().over(w) - 1).cast("double").alias("x"), F.col("mean").alias("y"))
+    a = pts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("periods"), F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+        F.avg("y").alias("mean_value"), F.stddev_pop("y").alias("std_value"), F.min_by("y", "x").alias("start_value"),
+        F.max_by("y", "x").alias("end_value"))
+    fitted = _beside(pts, a.select(*keys, "slope", "intercept", "mean_value"), keys).groupBy(*keys).agg(
         F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2)).alias("__ss_res"),
         F.sum(F.pow(F.col("y") - F.col("mean_value"), 2)).alias("__ss_tot"))
     ok = F.col("periods") >= min_periods
@@ -150,9 +193,8 @@ def trend_fit(periods: DataFrame, min_periods: int = 3) -> DataFrame:
     direction = (F.when(F.abs("slope") < 1e-10, "stable").when(F.col("slope") > 0, "increasing")
                  .otherwise("decreasing"))
     pct = F.when(F.col("start_value") != 0, 100.0 * (F.col("end_value") - F.col("start_value")) / F.col("start_value"))
-    out = a.crossJoin(fitted)
-    return out.select(
-        ok.alias("available"), F.col("periods").cast("bigint"),
+    return _beside(a, fitted, keys).select(
+        *keys, ok.alias("available"), F.col("periods").cast("bigint"),
         *[F.when(ok, c).alias(n) for n, c in [
             ("slope", F.col("slope")), ("intercept", F.col("intercept")), ("r_squared", r2),
             ("direction", direction), ("start_value", F.col("start_value")), ("end_value", F.col("end_value")),

@@ -29,16 +29,21 @@ def stock_rule_violation():
             .when(reserved > on_hand, "reserved_above_on_hand"))
 
 
-def checked_newest_stock(stock: DataFrame) -> DataFrame:
-    """Newest-date rows with trimmed ids and the rule each breaks (``failed_rule``)."""
-    rows = newest_date_rows(stock).select(
+def checked_stock(stock: DataFrame) -> DataFrame:
+    """Stock rows with trimmed ids and the rule each breaks (``failed_rule``)."""
+    rows = stock.select(
         "snapshot_date", F.trim("warehouse_id").alias("warehouse_id"), F.trim("product_id").alias("product_id"),
         "on_hand", "reserved")
     return rows.withColumn("failed_rule", stock_rule_violation())
 
 
+def checked_newest_stock(stock: DataFrame) -> DataFrame:
+    """The rows of the newest date, checked."""
+    return checked_stock(newest_date_rows(stock))
+
+
 def latest_snapshot(checked: DataFrame) -> DataFrame:
-    """Valid newest rows summed per (warehouse, product); available = max(on_hand - reserved, 0)."""
+    """Valid rows summed per date, warehouse and product; available = max(on_hand - reserved, 0)."""
     valid = checked.where(F.col("failed_rule").isNull())
     return (valid.groupBy("snapshot_date", "warehouse_id", "product_id")
             .agg(F.sum("on_hand").cast("bigint").alias("on_hand"),

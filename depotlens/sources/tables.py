@@ -43,12 +43,15 @@ RAW_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
                  ("status", _S), ("created_at", _TS)],
     "stock_snapshots": [("snapshot_date", _DT), ("warehouse_id", _S), ("product_id", _S), ("on_hand", _L),
                         ("reserved", _L)],
+    "goods_receipts": [("receipt_id", _L), ("po_id", _S), ("supplier_id", _S), ("product_id", _S), ("warehouse_id", _S),
+                       ("received_at", _TS), ("received_units", _L), ("damaged_units", _L), ("inspected", T.BooleanType()),
+                       ("expiry_date", _DT)],
     "supply_events": [("event_id", _S), ("event_type", _S), ("occurred_at", _TS), ("entity_id", _S),
                       ("payload", _MAP)],
 }
 
-# The twelve raw tables of the supply-chain domain.
-RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
+# The twelve raw tables that every installation has; goods receipts are optional.
+RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_COLUMNS if t != "goods_receipts")
 
 # The eleven tables loaded as core tables (the event log is streamed instead).
 CORE_TABLES: tuple[str, ...] = tuple(t for t in RAW_TABLES if t != "supply_events")
