@@ -147,6 +147,15 @@ def mapped_orders(orders: DataFrame, shoppers: DataFrame, zips: DataFrame) -> Da
             .select("order_id"))
 
 
+def order_map_points(orders: DataFrame, shoppers: DataFrame, zips: DataFrame) -> DataFrame:
+    """Each order at the mean coordinate of its customer's zip; orders without one are left out."""
+    coords = broadcast_if_small(zips.select(F.col("zip_code_prefix").alias("__zip"), "latitude", "longitude"))
+    placed = _order_customers(orders, shoppers).join(coords, F.col("customer_zip_code_prefix") == F.col("__zip"), "inner")
+    return orders.select("order_id", "order_status", "order_purchase_timestamp").join(placed, "order_id", "inner").select(
+        "order_id", "customer_id", "order_status", F.to_date("order_purchase_timestamp").alias("purchase_date"),
+        F.col("customer_city").alias("city"), F.col("customer_state").alias("state"), "latitude", "longitude")
+
+
 def geo_summary(shoppers: DataFrame, merchants: DataFrame, orders: DataFrame, warehouses: DataFrame,
                 lanes: DataFrame, zips: DataFrame) -> DataFrame:
     """Counts for the map overview, one row per metric."""

@@ -20,13 +20,19 @@ def prediction_drift(scores: DataFrame, value: str, threshold_pct: float = DRIFT
 
 
 def monitoring_report(feature_drift: DataFrame, pred_drift: DataFrame) -> DataFrame:
-    """Long report: one row per feature drift and one for prediction drift, and a summary with the largest shift."""
-    feats = feature_drift.select(F.lit("feature").alias("kind"), F.col("feature").alias("name"), "mean_shift_pct",
-                                 "drift")
-    preds = pred_drift.select(F.lit("prediction").alias("kind"), F.col("prediction").alias("name"), "mean_shift_pct",
-                              "drift")
+    """Long report (kind, name, value, mean_shift_pct, drift): every feature and prediction, and a summary.
+
+    The summary counts the drifting and all features and names the largest shift.
+    """
+    none = F.lit(None).cast("double")
+    feats = feature_drift.select(F.lit("feature").alias("kind"), F.col("feature").alias("name"), none.alias("value"), "mean_shift_pct", "drift")
+    preds = pred_drift.select(F.lit("prediction").alias("kind"), F.col("prediction").alias("name"), none.alias("value"), "mean_shift_pct", "drift")
     rows = feats.unionByName(preds)
-    status = rows.agg(F.count_if("drift").alias("__n"), F.max("mean_shift_pct").alias("__most")).select(
-        F.lit("summary").alias("kind"), F.lit("drifting_signals").alias("name"),
-        F.col("__most").alias("mean_shift_pct"), (F.col("__n") > 0).alias("drift"))
-    return rows.unionByName(status)
+    is_feature = F.col("kind") == "feature"
+    totals = rows.agg(F.count_if(is_feature & F.col("drift")).alias("drifted_features"), F.count_if(is_feature).alias("total_features"),
+                      F.count_if("drift").alias("drifting_signals"), F.max("mean_shift_pct").alias("most"))
+    summary = totals.select(F.explode(F.array(*[
+        F.struct(F.lit("summary").alias("kind"), F.lit(name).alias("name"), F.col(name).cast("double").alias("value"),
+                 (F.col("most") if name == "drifting_signals" else none).alias("mean_shift_pct"), (F.col("drifting_signals") > 0).alias("drift"))
+        for name in ("drifted_features", "total_features", "drifting_signals")])).alias("s")).select("s.*")
+    return rows.unionByName(summary)

@@ -83,43 +83,48 @@ def dataset_insights(stock: DataFrame, po_lines: DataFrame, suppliers: DataFrame
     return out.withColumn("severity_rank", _severity_rank(F.col("severity")))
 
 
-def operational_insights(metrics: DataFrame) -> DataFrame:
-    """Insights from one row of operational metrics, by severity; an info row when nothing applies.
-
-    ``metrics`` columns: critical_stock_keys, low_cover_keys, late_share, delivered_orders,
-    high_risk_suppliers, critical_risk_suppliers, zero_stock_rows, potential_savings.
+# Operational insights: category and severity, in the order in which they are listed.
+OPERATIONAL_INSIGHTS = {
+    "stockout_critical": ("Inventory", "critical"), "delivery_critical": ("Logistics", "critical"),
+    "supplier_critical": ("Suppliers", "critical"), "stockout_high": ("Inventory", "high"), "delivery_high": ("Logistics", "high"),
+    "supplier_high": ("Suppliers", "high"), "zero_stock": ("Inventory", "high"), "plan_stockout_risk": ("Optimization", "high"),
+    "plan_cost_increase": ("Optimization", "warning"), "plan_savings": ("Optimization", "info"),
+}
+NONE_FOUND = ("none", "System", "info", 0)
+UNMET_SHARE = 0.05
+
+
+def risk_rows(scores: DataFrame, subject: str) -> DataFrame:
+    """(insight, count) for the rows of ``scores`` at Critical and at High risk."""
+    counts = scores.agg(*[F.count_if(F.col("risk_level") == level).alias(level) for level in ("Critical", "High")])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(f"{subject}_{level.lower()}").alias("insight"), F.col(level).alias("count")) for level in ("Critical", "High")]))
+        .alias("r")).select("r.*")
+
+
+def plan_rows(costs: DataFrame) -> DataFrame:
+    """(insight, count) on the plan, from one row of plan_cost, baseline_cost, demand_units and unmet_units."""
+    tests = {"plan_savings": F.col("plan_cost") < F.col("baseline_cost"), "plan_cost_increase": F.col("plan_cost") > F.col("baseline_cost"),
+             "plan_stockout_risk": F.col("unmet_units") > UNMET_SHARE * F.col("demand_units")}
+    return costs.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("insight"), F.coalesce(test, F.lit(False)).cast("bigint").alias("count")) for name, test in tests.items()]))
+        .alias("r")).select("r.*")
+
+
+def operational_insights(counts: DataFrame) -> DataFrame:
+    """The insights (insight, count) that apply, with category and severity, the most severe first.
+
+    Where nothing applies there is one row that says so.
     """
-    m = F.col
-    parts = [
-        insight_row(metrics, "critical_stockout_risk", F.lit("critical"), m("critical_stock_keys"),
-                    F.format_string("%d stock keys are empty while demand is forecast", m("critical_stock_keys")),
-                    keep=m("critical_stock_keys") > 0),
-        insight_row(metrics, "low_stock_cover", F.lit("high"), m("low_cover_keys"),
-                    F.format_string("%d stock keys cover less than 7 days of forecast demand", m("low_cover_keys")),
-                    keep=m("low_cover_keys") > 0),
-        insight_row(metrics, "late_deliveries",
-                    F.when(m("late_share") > 0.15, "critical").when(m("late_share") > 0.05, "high").otherwise("medium"),
-                    m("late_share"), F.format_string("%.1f%% of delivered orders arrived after the estimate",
-                                                     m("late_share") * 100),
-                    keep=m("late_share") > 0.05),
-        insight_row(metrics, "supplier_risk",
-                    F.when(m("critical_risk_suppliers") > 0, "critical").otherwise("high"),
-                    m("high_risk_suppliers") + m("critical_risk_suppliers"),
-                    F.format_string("%d suppliers at high and %d at critical risk", m("high_risk_suppliers"),
-                                    m("critical_risk_suppliers")),
-                    keep=(m("high_risk_suppliers") + m("critical_risk_suppliers")) > 0),
-        insight_row(metrics, "cost_savings", F.lit("info"), m("potential_savings"),
-                    F.format_string("switching to the cheapest recorded purchase price saves %.2f",
-                                    m("potential_savings")), keep=m("potential_savings") > 0),
-        insight_row(metrics, "zero_stock", F.lit("warning"), m("zero_stock_rows"),
-                    F.format_string("%d newest stock rows have zero on hand", m("zero_stock_rows")),
-                    keep=m("zero_stock_rows") > 0),
-    ]
-    found = union_all(parts).drop("table_name")
-    fallback = insight_row(metrics, "no_issues", F.lit("info"), F.lit(0.0), F.lit("no operational issue found"))
-    fallback = fallback.drop("table_name").join(found.select(F.lit(1).alias("__any")).limit(1), how="left_anti")
-    out = found.unionByName(fallback)
-    return out.withColumn("severity_rank", _severity_rank(F.col("severity")))
+    spark: SparkSession = counts.sparkSession
+    known = spark.createDataFrame([(i, name, *about) for i, (name, about) in enumerate(OPERATIONAL_INSIGHTS.items())],
+                                  "place int, insight string, category string, severity string")
+    found = known.join(counts.where(F.col("count") > 0), "insight", "inner").select("place", "insight", "category", "severity", "count")
+    none = spark.createDataFrame([(len(OPERATIONAL_INSIGHTS), *NONE_FOUND)], found.schema)
+    # at most one row per known insight
+    listed = found.unionByName(none).withColumn("first", F.min("place").over(Window.partitionBy()))
+    return (listed.where((F.col("insight") != NONE_FOUND[0]) | (F.col("first") == F.col("place"))).orderBy("place")
+            .select("insight", "category", "severity", "count"))
 
 
 # Report sections backed by a capability: (section, capability).
@@ -129,8 +134,18 @@ REPORT_SECTIONS = [("trends", "trend_analysis"), ("inventory", "inventory_analys
                    ("statistics_and_outliers", "statistical_analysis"), ("categories", "categorical_analysis")]
 
 
-def analyzer_report(overview: DataFrame, roles: DataFrame, capabilities: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Long report (table_name, section, item, value, available, reason) over the profiled tables."""
+def report_rows(df: DataFrame, section: str, item: Column, value: Column) -> DataFrame:
+    """Results of one analysis as rows of the combined report."""
+    return df.select("table_name", F.lit(section).alias("section"), item.alias("item"), value.alias("value"),
+                     F.lit(True).alias("available"), F.lit(None).cast("string").alias("reason"))
+
+
+def analyzer_report(overview: DataFrame, roles: DataFrame, capabilities: DataFrame, kpis: DataFrame,
+                    results: list[DataFrame] = []) -> DataFrame:
+    """Long report (table_name, section, item, value, available, reason) over the profiled tables.
+
+    ``results`` are further rows, made with ``report_rows``.
+    """
     prof = overview.select("table_name", F.explode(F.array(
         F.struct(F.lit("rows").alias("item"), F.col("rows").cast("string").alias("value")),
         F.struct(F.lit("columns").alias("item"), F.col("columns").cast("string").alias("value")),
@@ -156,35 +171,24 @@ def analyzer_report(overview: DataFrame, roles: DataFrame, capabilities: DataFra
                    .select("table_name", F.lit("kpis").alias("section"), F.lit("numeric").alias("item"),
                            F.lit(None).cast("string").alias("value"), F.lit(False).alias("available"),
                            F.lit("no numeric non-id column").alias("reason")))
-    return union_all([prof, role_rows, kpi_rows, kpi_missing, cap_rows])
+    return union_all([prof, role_rows, kpi_rows, kpi_missing, cap_rows, *results])
 
 
-def column_answers(df: DataFrame, measure: str, entity: str, category: str, top: int = 10) -> DataFrame:
-    """Named answers about a table and its columns: rows, columns, mean, sum, distinct, max, min, median,
-    top category and top entities (by mean measure, ties by entity)."""
+def column_answers(df: DataFrame, measure: str, entity: str, category: str, columns: int, top: int = 10) -> DataFrame:
+    """Answers (question, rank, label, value) about ``measure``: its figures, and the categories and entities
+    with the highest mean (ties by label). ``columns`` is the number of columns of the table."""
     x = F.col(measure).cast("double")
-    a = df.agg(F.count(F.lit(1)).alias("rows"), F.avg(x).alias("mean"), F.sum(x).alias("sum"),
-               F.count_distinct(F.col(entity)).alias("distinct"), F.max(x).alias("max"), F.min(x).alias("min"))
-    a = a.crossJoin(exact_percentiles(df, [], x, [0.5]).select(F.col("p0").alias("median")))
-    ncols = len(df.columns)
-    basic = a.select(F.explode(F.array(*[
-        F.struct(F.lit(q).alias("question"), F.lit(c).alias("column_name"), F.lit(None).cast("int").alias("rank"),
-                 F.col(v).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
-        for q, c, v in [("rows", "*", "rows"), ("mean", measure, "mean"), ("sum", measure, "sum"),
-                        ("distinct", entity, "distinct"), ("max", measure, "max"), ("min", measure, "min"),
-                        ("median", measure, "median")]])).alias("s")).select("s.*")
-    cols = a.select(F.lit("columns").alias("question"), F.lit("*").alias("column_name"),
-                    F.lit(None).cast("int").alias("rank"), F.lit(float(ncols)).alias("value"),
-                    F.lit(", ".join(df.columns)).alias("text"))
-    counts = df.where(F.col(category).isNotNull()).groupBy(category).agg(F.count(F.lit(1)).alias("n"))
-    top_cat = counts.orderBy(F.col("n").desc(), F.col(category).asc()).limit(1).select(
-        F.lit("top_category").alias("question"), F.lit(category).alias("column_name"),
-        F.lit(1).cast("int").alias("rank"), F.col("n").cast("double").alias("value"),
-        F.col(category).cast("string").alias("text"))
-    per = df.where(F.col(entity).isNotNull() & x.isNotNull()).groupBy(entity).agg(F.avg(x).alias("m"))
-    order = [F.col("m").desc(), F.col(entity).asc()]
-    best = per.orderBy(*order).limit(top)
-    top_ent = best.select(F.lit("top_entities").alias("question"), F.lit(entity).alias("column_name"),
-                          F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                          F.col("m").alias("value"), F.col(entity).cast("string").alias("text"))
-    return reduce(lambda p, q: p.unionByName(q), [cols, basic, top_cat, top_ent])
+    figures = df.agg(F.count(F.lit(1)).alias("rows"), F.avg(x).alias("mean"), F.sum(x).alias("sum"), F.count_distinct(x).alias("distinct"),
+                     F.max(x).alias("max"), F.min(x).alias("min")).withColumn("columns", F.lit(columns))
+    figures = figures.join(exact_percentiles(df, [], x, [0.5]).select(F.col("p0").alias("median")), how="left")
+    answers = figures.select(F.explode(F.array(*[
+        F.struct(F.lit(q).alias("question"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("label"), F.col(q).cast("double").alias("value"))
+        for q in ("rows", "columns", "mean", "sum", "distinct", "max", "min", "median")])).alias("a")).select("a.*")
+
+    def best(question: str, column: str) -> DataFrame:
+        means = df.where(F.col(column).isNotNull() & x.isNotNull()).groupBy(F.col(column).alias("label")).agg(F.avg(x).alias("value"))
+        order = [F.desc("value"), F.asc("label")]
+        return means.orderBy(*order).limit(top).select(
+            F.lit(question).alias("question"), F.row_number().over(Window.orderBy(*order)).alias("rank"), "label", "value")
+
+    return union_all([answers, best("top_category", category), best("top_entities", entity)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.operators import geo as ops
+from depotlens.plans.sql_parts import ZIP_COORDINATES
 from depotlens.sources.tables import SupplyTables
 
 
@@ -61,3 +62,17 @@ def supplier_points(spark: SparkSession, data_dir: str) -> DataFrame:
     s = SupplyTables(spark, data_dir).raw("supplier_master")
     return s.select(F.trim("supplier_id").alias("supplier_id"), "supplier_name", "lead_time_days", "reliability",
                     "capacity_units", "unit_cost")
+
+
+ORDER_MAP_POINTS_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_status, CAST(o.order_purchase_timestamp AS DATE) AS purchase_date, s.customer_city AS city,
+       s.customer_state AS state, z.latitude, z.longitude
+FROM (SELECT DISTINCT ON (order_id) * FROM order_headers) o JOIN shoppers s USING (customer_id)
+JOIN ({ZIP_COORDINATES}) z ON s.customer_zip_code_prefix = z.zip_code_prefix
+"""
+
+
+def order_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order at its customer's place."""
+    t = SupplyTables(spark, data_dir)
+    return ops.order_map_points(t.orders(), t.raw("shoppers"), _zips(t))

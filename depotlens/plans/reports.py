@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.functions.text import norm_lower
 from depotlens.operators import demand as demand_ops
 from depotlens.operators import inventory as inv_ops
 from depotlens.operators import profile as prof
@@ -12,10 +13,8 @@ from depotlens.operators import quality as q_ops
 from depotlens.operators import reports as ops
 from depotlens.operators import sales as sales_ops
 from depotlens.operators import suppliers as sup_ops
-from depotlens.operators.delivery import delivered_orders
-from depotlens.plans import planning, stockout
+from depotlens.plans import analysis, columns, delivery, planning, stockout
 from depotlens.plans.demand import split_rows
-from depotlens.plans.inventory import newest_stock
 from depotlens.session import checkpoint_dir
 from depotlens.sources.tables import RAW_TABLES, SupplyTables
 
@@ -35,16 +34,14 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = (demand_ops.accuracy_metrics(demand_ops.naive_forecast(split), "Naive")
            .unionByName(demand_ops.accuracy_metrics(demand_ops.moving_average_forecast(split), "Moving Average"))
            .agg(F.max("accuracy").alias("forecast_accuracy")))
-    scored = stockout.stockout_scoring(spark, data_dir)
+    scored = stockout.current_scores(spark, data_dir)
     stock_risk = scored.agg(F.count_distinct(F.when(F.col("risk_level").isin("High", "Critical"),
                                                     F.struct("warehouse_id", "product_id")))
                             .alias("high_or_critical_stockout_pairs"))
     sup = sup_ops.supplier_risk_counts(sup_ops.supplier_intelligence(t.raw("supplier_master"), t.raw("po_lines")),
                                        t.raw("supplier_links")).select("high_risk_suppliers", "critical_risk_suppliers")
-    plan = planning.supply_plan(spark, data_dir)
-    plan_cost = plan.agg(F.sum(F.col("holding_cost") + F.col("operating_cost") + F.col("transport_cost")
-                               + F.col("procurement_cost") + F.col("shortage_cost")).alias("plan_cost"),
-                         (F.sum("demand") - F.sum("unmet_demand")).alias("__served"), F.sum("demand").alias("__d"))
+    costs = planning.plan_costs(planning.current_plan(spark, data_dir)["warehouses"])
+    plan_cost = costs.select("plan_cost", (F.col("demand_units") - F.col("unmet_units")).alias("__served"), F.col("demand_units").alias("__d"))
     base = planning.plan_cost_baseline(spark, data_dir).agg(F.sum("total_cost").alias("baseline_cost"))
     row = (sales.crossJoin(value).crossJoin(stats).crossJoin(acc).crossJoin(stock_risk).crossJoin(sup)
            .crossJoin(plan_cost).crossJoin(base))
@@ -57,28 +54,15 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operational_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operational insights by severity from stock cover, late deliveries, supplier risk, purchase
-    prices and zero stock."""
+    """Stockout, delivery and supplier risk, zero stock and the plan's outcome as insights by severity."""
     t = SupplyTables(spark, data_dir)
-    stock = newest_stock(spark, data_dir)
-    forecast = planning.newest_forecast(spark, data_dir)
-    cover = stock.join(forecast, "product_id", "left").agg(
-        F.count_if((F.col("available") == 0) & (F.col("forecast_7d") > 0)).alias("critical_stock_keys"),
-        F.count_if((F.col("available") > 0) & (F.col("available") < F.col("forecast_7d"))).alias("low_cover_keys"))
-    late = delivered_orders(t.orders(), t.lines()).agg(F.coalesce(F.avg("late"), F.lit(0.0)).alias("late_share"),
-                                                       F.count(F.lit(1)).alias("delivered_orders"))
-    scores = sup_ops.supplier_intelligence(t.raw("supplier_master"), t.raw("po_lines"))
-    risk = scores.agg(F.count_if(F.col("risk_level") == "High").alias("high_risk_suppliers"),
-                      F.count_if(F.col("risk_level") == "Critical").alias("critical_risk_suppliers"))
-    po = t.raw("po_lines").where(F.col("unit_cost").isNotNull() & (F.col("quantity") > 0)
-                                 & F.col("product_id").isNotNull())
-    cheapest = po.groupBy("product_id").agg(F.min("unit_cost").alias("__min"))
-    savings = po.join(cheapest, "product_id", "inner").agg(
-        F.coalesce(F.sum((F.col("unit_cost") - F.col("__min")) * F.col("quantity")), F.lit(0.0))
-        .alias("potential_savings"))
-    zero = inv_ops.inventory_snapshot_stats(t.raw("stock_snapshots")).select("zero_stock_rows")
-    metrics = cover.crossJoin(late).crossJoin(risk).crossJoin(savings).crossJoin(zero)
-    return ops.operational_insights(metrics).orderBy("severity_rank", "insight")
+    suppliers = sup_ops.supplier_intelligence(t.raw("supplier_master"), t.raw("po_lines"))
+    zero = inv_ops.inventory_snapshot_stats(t.raw("stock_snapshots")).select(F.lit("zero_stock").alias("insight"), F.col("zero_stock_rows").alias("count"))
+    costs = planning.plan_costs(planning.current_plan(spark, data_dir)["warehouses"]).crossJoin(
+        planning.plan_cost_baseline(spark, data_dir).agg(F.sum("total_cost").alias("baseline_cost")))
+    return ops.operational_insights(prof.union_all([
+        ops.risk_rows(stockout.current_scores(spark, data_dir), "stockout"), ops.risk_rows(delivery.current_scores(spark, data_dir), "delivery"),
+        ops.risk_rows(suppliers, "supplier"), zero, ops.plan_rows(costs)]))
 
 
 def dataset_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,24 +89,52 @@ def analyzer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     caps = prof.capabilities(facts, roles)
     overview = prof.union_all([prof.overview_kpis(df, n) for n, df in frames.items()])
     kpis = prof.union_all([k for k in (prof.numeric_kpis(df, n) for n, df in frames.items()) if k is not None])
-    return ops.analyzer_report(overview, roles, caps, kpis)
+    return ops.analyzer_report(overview, roles, caps, kpis, _analysis_results(spark, data_dir))
+
+
+def _analysis_results(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Trends, outliers, routes and geography of the tables that have them, as report rows."""
+    trends = columns.measure_trends(spark, data_dir).where("available")
+    outliers = columns.column_anomalies(spark, data_dir)
+    routes = analysis.state_routes(spark, data_dir).where(F.col("rank") <= 10).withColumn("table_name", F.lit("order_lines"))
+    cells = analysis.geo_grid_histogram(spark, data_dir).orderBy(F.desc("rows"), "lat_bin", "lng_bin").limit(10).withColumn("table_name", F.lit("zip_geo"))
+    return [
+        ops.report_rows(trends, "trends", F.format_string("%s by %s", "measure_column", "date_column"), F.format_string(
+            "%s: slope %.6g per period (%s), r2 %.3f", "direction", "slope", "period", "r_squared")),
+        ops.report_rows(outliers, "outliers", F.col("column_name"), F.format_string(
+            "%d of %d outside %.6g to %.6g (%s)", "outliers", "values", "lower", "upper", "method")),
+        ops.report_rows(routes, "routes", F.col("route"), F.format_string("%d lines", "lines")),
+        ops.report_rows(cells, "geography", F.format_string("%.3f to %.3f, %.3f to %.3f", "lat_from", "lat_to", "lng_from", "lng_to"),
+                        F.format_string("%d rows", "rows"))]
+
+
+COLUMN_QUESTION_ANSWERS_SQL = """
+WITH l AS (SELECT price, seller_id, LOWER(TRIM(product_category_name)) AS category FROM order_lines LEFT JOIN catalog_products USING (product_id)),
+a AS (SELECT COUNT(*)::DOUBLE AS rows, 7.0 AS columns, AVG(price) AS mean, SUM(price) AS sum, COUNT(DISTINCT price)::DOUBLE AS distinct,
+             MAX(price) AS max, MIN(price) AS min, QUANTILE_CONT(price, 0.5) AS median FROM l),
+t AS (SELECT 'top_category' AS question, category AS label, AVG(price) AS value FROM l WHERE price IS NOT NULL AND category <> '' GROUP BY category
+      UNION ALL SELECT 'top_entities', seller_id, AVG(price) FROM l WHERE price IS NOT NULL AND seller_id IS NOT NULL GROUP BY seller_id)
+SELECT question, 1 AS rank, NULL AS label, value FROM (UNPIVOT a ON COLUMNS(*) INTO NAME question VALUE value)
+UNION ALL SELECT question, CAST(ROW_NUMBER() OVER (PARTITION BY question ORDER BY value DESC, label) AS INT) AS rank, label, value FROM t QUALIFY rank <= 10
+"""
 
 
 def column_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named answers about order lines: rows, columns, price statistics, top product and top sellers."""
-    lines = SupplyTables(spark, data_dir).raw("order_lines")
-    return ops.column_answers(lines, measure="price", entity="seller_id", category="product_id")
+    """Named answers about line prices: figures, and the categories and sellers with the highest mean price."""
+    t = SupplyTables(spark, data_dir)
+    lines = t.raw("order_lines")
+    categories = t.raw("catalog_products").select("product_id", norm_lower(F.col("product_category_name")).alias("category"))
+    return ops.column_answers(lines.join(categories, "product_id", "left"), "price", "seller_id", "category", len(lines.columns))
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift of the mean predicted late-delivery probability between 2023 and 2024 purchases."""
     from depotlens.operators.monitoring import prediction_drift as drift
-    from depotlens.plans.delivery import delivery_scoring
     t = SupplyTables(spark, data_dir)
     year = F.year("order_purchase_timestamp")
     periods = t.orders().select("order_id", F.when(year == 2023, "baseline").when(year == 2024, "current")
                                 .alias("period"))
-    return drift(delivery_scoring(spark, data_dir).join(periods, "order_id", "inner"), "late_delivery_probability")
+    return drift(delivery.current_scores(spark, data_dir).join(periods, "order_id", "inner"), "late_delivery_probability")
 
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.session import output_path
+from depotlens.sources.tables import CORE_TABLES
+from depotlens.sources.versions import input_version
 
 
 def write_table(df: DataFrame, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -24,3 +29,20 @@ def write_table(df: DataFrame, data_dir: str, name: str, partition_by: list[str]
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*columns)
+
+
+def versioned(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Name of an output table for the core tables as they are now: other input, other name."""
+    return f"{name}/{input_version(spark, data_dir, CORE_TABLES)}"
+
+
+def current_table(spark: SparkSession, data_dir: str, name: str, make: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The versioned table ``name`` of this run if the input is unchanged since; otherwise ``make`` writes it anew."""
+    path = output_path(spark, data_dir, versioned(spark, data_dir, name))
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    make(spark, data_dir)
+    return spark.read.parquet(path)

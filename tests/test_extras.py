@@ -70,8 +70,10 @@ def test_drift_and_report(spark):
     feats = spark.createDataFrame([("x", 1.0, 1.1, 10.0, False)],
                                   "feature string, baseline_mean double, current_mean double, mean_shift_pct double, "
                                   "drift boolean")
-    rows = {r.kind: r for r in monitoring_report(feats, prediction_drift(preds, "p")).collect()}
-    assert rows["summary"].drift and rows["summary"].mean_shift_pct == 1.0
+    rows = {r.name: r for r in monitoring_report(feats, prediction_drift(preds, "p")).collect()}
+    assert rows["drifting_signals"].drift and rows["drifting_signals"].value == 1.0
+    assert rows["drifting_signals"].mean_shift_pct == pytest.approx(100.0)
+    assert rows["drifted_features"].value == 0.0 and rows["total_features"].value == 1.0
 
 
 def test_registered_extras(spark, sf_dir):
@@ -87,4 +89,5 @@ def test_registered_extras(spark, sf_dir):
     assert 0 <= summary.service_level <= 1
     report = reports.operations_report(spark, sf_dir)
     assert report.where(F.col("section") == "sales").count() == 3
-    assert reports.monitoring_report(spark, sf_dir).where(F.col("kind") == "summary").count() == 1
+    summary = reports.monitoring_report(spark, sf_dir).where(F.col("kind") == "summary").collect()
+    assert sorted(r.name for r in summary) == ["drifted_features", "drifting_signals", "total_features"]

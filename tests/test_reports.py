@@ -2,28 +2,30 @@ from pyspark.sql import functions as F
 
 from depotlens.operators import reports as ops
 from depotlens.plans import reports as jobs
-from tests.oracle import duck
+from tests.oracle import assert_matches, duck
 
 
 def test_column_answers_small(spark):
     df = spark.createDataFrame([("s1", "a", 10.0), ("s1", "a", 20.0), ("s2", "b", 40.0), ("s3", None, None)],
                                "seller_id string, category string, price double")
-    got = {(r.question, r.rank): r for r in ops.column_answers(df, "price", "seller_id", "category", top=2).collect()}
-    assert got[("rows", None)].value == 4 and got[("columns", None)].value == 3
-    assert got[("mean", None)].value == 70 / 3 and got[("median", None)].value == 20.0
-    assert got[("top_category", 1)].text == "a"
-    assert [got[("top_entities", i)].text for i in (1, 2)] == ["s2", "s1"]
+    got = {(r.question, r.rank): (r.label, r.value) for r in ops.column_answers(df, "price", "seller_id", "category", 7, top=2).collect()}
+    assert got == {("rows", 1): (None, 4), ("columns", 1): (None, 7), ("mean", 1): (None, 70 / 3), ("sum", 1): (None, 70), ("distinct", 1): (None, 3),
+                   ("max", 1): (None, 40), ("min", 1): (None, 10), ("median", 1): (None, 20), ("top_category", 1): ("b", 40),
+                   ("top_category", 2): ("a", 15), ("top_entities", 1): ("s2", 40), ("top_entities", 2): ("s1", 15)}
+
+
+def test_column_answers_match_sql(spark, any_dir):
+    assert_matches(jobs.column_question_answers(spark, any_dir), duck(any_dir), jobs.COLUMN_QUESTION_ANSWERS_SQL)
 
 
 def test_operational_insights_rules(spark):
-    m = spark.createDataFrame([(2, 0, 0.2, 10, 1, 0, 5, 0.0)],
-                              "critical_stock_keys long, low_cover_keys long, late_share double, "
-                              "delivered_orders long, high_risk_suppliers long, critical_risk_suppliers long, "
-                              "zero_stock_rows long, potential_savings double")
-    rows = ops.operational_insights(m).orderBy("severity_rank").collect()
-    assert [r.insight for r in rows][:2] == ["critical_stockout_risk", "late_deliveries"]
-    empty = spark.createDataFrame([(0, 0, 0.0, 10, 0, 0, 0, 0.0)], m.schema)
-    assert [r.insight for r in ops.operational_insights(empty).collect()] == ["no_issues"]
+    scores = spark.createDataFrame([("Critical",), ("High",), ("High",), ("Low",)], "risk_level string")
+    costs = spark.createDataFrame([(90.0, 100.0, 100.0, 6.0)], "plan_cost double, baseline_cost double, demand_units double, unmet_units double")
+    counts = ops.risk_rows(scores, "supplier").unionByName(ops.plan_rows(costs))
+    assert [tuple(r) for r in ops.operational_insights(counts).collect()] == [
+        ("supplier_critical", "Suppliers", "critical", 1), ("supplier_high", "Suppliers", "high", 2),
+        ("plan_stockout_risk", "Optimization", "high", 1), ("plan_savings", "Optimization", "info", 1)]
+    assert [tuple(r) for r in ops.operational_insights(counts.where("false")).collect()] == [("none", "System", "info", 0)]
 
 
 def test_report_jobs_run(spark, any_dir):
@@ -33,9 +35,7 @@ def test_report_jobs_run(spark, any_dir):
     assert len(tables) == 12
     geo = report.where((F.col("table_name") == "zip_geo") & (F.col("section") == "geography")).collect()
     assert geo and geo[0].available
-    answers = {r.question for r in jobs.column_question_answers(spark, any_dir).collect()}
-    assert {"rows", "columns", "mean", "sum", "distinct", "max", "min", "median", "top_category",
-            "top_entities"} <= answers
+    assert {"trends", "outliers", "routes"} <= {r.section for r in report.where("item is not null and value is not null").collect()}
     assert jobs.operational_insights(spark, any_dir).count() >= 1
 
 
