@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.rows import ROW, with_row_key
+from depotlens.llm.rows import ROW, with_stored_row_key
 
 SUBTREE_BYTES = 16
 MAX_SENT = 500_000
@@ -160,6 +160,6 @@ def text_groups(docs: DataFrame, keep_largest: bool = True, id_col: str = "doc_i
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without repeated texts, all columns unchanged."""
-    keyed = with_row_key(docs)
+    keyed = with_stored_row_key(docs)
     gone = text_groups(keyed, id_col=id_col, text_col=text_col).where("not kept").select(ROW)
     return keyed.join(gone, ROW, "left_anti").select(*docs.columns)

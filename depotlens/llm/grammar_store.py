@@ -26,8 +26,7 @@ END_ID = 1
 BLOCK_IDS = 1 << 20
 FIRST_SYMBOL = 1 << 16  # ids are below it, symbols of rules start at it
 PAIRS_PER_ROUND = 4096
-ROUNDS = 6
-MIN_PAIR_COUNT = 32
+MIN_PAIR_COUNT = 4  # a rule takes as much room as three symbols
 _BUCKETS = 1 << 18
 
 BLOCK_SCHEMA = ("shard int, block int, first_id long, n_ids long, doc_ids array<long>, n_tokens array<long>, "
@@ -39,17 +38,17 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
     ``ends`` holds the position after each document's last id; no pair crosses
     it. Each round takes the most frequent pairs together; where chosen pairs
-    overlap, every second one of a run is replaced.
+    overlap, every second one of a run is replaced. Rounds go on until no pair
+    occurs ``MIN_PAIR_COUNT`` times.
     """
     symbols = ids.astype(np.uint32)
     rules: list[np.ndarray] = []
     n_rules = 0
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    all_pairs = False
+    while len(symbols) > 1:
         bucket = (symbols[:-1] * np.uint32(2654435761) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(14)
         counts = np.bincount(bucket, minlength=_BUCKETS)
-        floor = max(MIN_PAIR_COUNT, int(np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
+        floor = MIN_PAIR_COUNT if all_pairs else max(MIN_PAIR_COUNT, int(np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
         chosen = (counts >= floor)[bucket]
         chosen[ends[:-1] - 1] = False
         at = np.flatnonzero(chosen)
@@ -57,7 +56,10 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         distinct, which, times = np.unique(pairs, return_inverse=True, return_counts=True)
         frequent = times >= MIN_PAIR_COUNT
         if not frequent.any():
-            break
+            if floor == MIN_PAIR_COUNT:
+                break
+            all_pairs = True  # the fullest buckets held many rare pairs
+            continue
         new_symbol = np.cumsum(frequent) - 1 + FIRST_SYMBOL + n_rules
         keep = frequent[which]
         at, which = at[keep], which[keep]

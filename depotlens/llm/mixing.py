@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.rows import ROW, with_row_key
+from depotlens.llm.rows import ROW, with_stored_row_key
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 UNIT = 1 << 20  # one copy, in the whole numbers in which expected copies are added
@@ -45,18 +45,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         "cap", F.coalesce(F.col("level"), F.lit(float("inf"))) * F.col("weight")).alias("target"))
 
 
-def mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+def copies(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
         id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """Add size (words), source_size, target and copies to every row, also those with 0 copies.
+    """Return the row key, size (words), source_size, target and copies of every row, also those with 0 copies.
 
     A null text has size 0; rows without a source form one source; repeated rows
     count separately; an empty table stays empty. No row gets more than
     ``most`` copies, rounded up. The result depends on the rows and ``seed``
-    only. Columns of the input with one of the added names are replaced.
+    only. ``docs`` must have a stored row key.
     """
-    added = ("size", "source_size", "target", "copies")
-    keyed = with_row_key(docs)
-    sized = keyed.select(
+    sized = docs.select(
         ROW, F.col(source_col).alias("source"), F.xxhash64(F.lit(seed), id_col, text_col).alias("order"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
     # equal keys for documents of one source and nearly one size, dealt over strata so that no part is large
@@ -75,8 +73,21 @@ def mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS, shar
     within = Window.partitionBy("source", "class", "stratum").orderBy("order", ROW)
     ranked = placed.withColumn("rank", F.row_number().over(within))
     upto = F.col("begin") + F.col("rank") * F.col("each")
-    copies = (F.floor(upto / UNIT) - F.floor((upto - F.col("each")) / UNIT)).cast("long")
+    crossed = (F.floor(upto / UNIT) - F.floor((upto - F.col("each")) / UNIT)).cast("long")
     return (ranked.join(begins, F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("c"))
                         & (F.col("stratum") == F.col("s")))
-            .select(ROW, "size", "source_size", "target", copies.alias("copies"))
-            .join(keyed.drop(*added), ROW).drop(ROW))
+            .select(ROW, "size", "source_size", "target", crossed.alias("copies")))
+
+
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with what ``copies`` returns for each row; columns of the input with one of these names are replaced."""
+    keyed = with_stored_row_key(docs)
+    return copies(keyed, **options).join(keyed.drop("size", "source_size", "target", "copies"), ROW).drop(ROW)
+
+
+def repeat(docs: DataFrame, **options) -> DataFrame:
+    """Each row of ``docs`` as often as the mix takes it, all columns unchanged."""
+    keyed = with_stored_row_key(docs)
+    taken = copies(keyed, **options).where("copies > 0")
+    each = taken.select(ROW, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_turn")).select(ROW)
+    return each.join(keyed, ROW).select(*docs.columns)

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.llm.rows import stored
+
 MIN_PAGES = 10  # different pages that a node must be seen on before its importance counts
 FEW_PAGES = 3  # on sites with fewer pages than that, so many that a node must say the same on
 LEAST_IMPORTANCE = 0.15
@@ -33,15 +35,17 @@ CONTENT_WEIGHT = 0.9  # of what an element says, against how its inside is built
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|template|iframe|svg|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[a-z/!?][^>]*>", re.S | re.I)
+_MARKUP = re.compile(r"<[a-z/!?]", re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span strike "
-    "strong sub sup time tt u var wbr img".split())
+    "strong sub sup time tt u var wbr img noscript object math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup "
+    "msup mtext munder munderover semantics".split())
 MAIN = frozenset({"article", "main"})
 CONTENT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 NO_CONTENT_TAGS = frozenset("nav aside footer form button dialog menu head fieldset".split())
@@ -80,6 +84,23 @@ def _judged(names: str) -> tuple[bool, bool, bool]:
     return no_content, any(_means(n, PAGE_HEADER_NAMES) for n in each), main
 
 
+def _tokens(source: str) -> Iterator[re.Match]:
+    """Tags, comments and elements without text, in page order.
+
+    After the last '>' only a comment can begin, so no tag is looked for there:
+    each try would read on to the end of the page.
+    """
+    at, last = 0, source.rfind(">") + 1
+    while begin := _MARKUP.search(source, at, last):
+        token = _TOKEN.match(source, begin.start())
+        if token:
+            yield token
+        at = (token or begin).end()
+    comment = source.find("<!--", at)
+    if comment >= 0:
+        yield _TOKEN.match(source, comment)
+
+
 class Page:
     """A page as runs of text with their element paths, in page order."""
 
@@ -93,7 +114,7 @@ class Page:
         self.articles: list[tuple[str, tuple[int, ...]]] = [("", ())]  # tag, named elements around it
         self.named = 0
         at = 0
-        for token in _TOKEN.finditer(source):
+        for token in _tokens(source):
             self._text(source[at:token.start()])
             at = token.end()
             tag = (token["tag"] or "").lower()
@@ -232,7 +253,8 @@ def site_frames(pages: DataFrame) -> DataFrame:
                 names=["site", "path", "main", "said", "built"])
 
     seen = pages.mapInArrow(nodes, "site string, path string, main binary, said binary, built binary")
-    once = seen.groupBy("site", "path", "main").agg(F.min("said").alias("said"), F.min("built").alias("built"))
+    # written, so that the counts below don't read every page again
+    once = stored(seen.groupBy("site", "path", "main").agg(F.min("said").alias("said"), F.min("built").alias("built")), "nodes")
 
     def shares(kind: str) -> DataFrame:
         return once.groupBy("site", "path", kind).agg(F.count("*").alias("c"))

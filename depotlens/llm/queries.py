@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from depotlens.llm import centroid_clusters, exact_dedup, grammar_store, mixing, packing, page_text, personal_data
 from depotlens.llm import quality, secret_scan, shingle_join, source_divergence, token_counts, vector_dedup
-from depotlens.llm.rows import ROW, with_row_key
+from depotlens.llm.rows import ROW, with_stored_row_key
 from depotlens.llm.tokenization import tokenizer_file
 from depotlens.session import checkpoint_dir
 
@@ -74,7 +74,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text, and which one stays."""
-    return exact_dedup.text_groups(with_row_key(table(spark, data_dir, "documents"))).drop(ROW)
+    return exact_dedup.text_groups(with_stored_row_key(table(spark, data_dir, "documents").select("doc_id", "text"))).drop(ROW)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

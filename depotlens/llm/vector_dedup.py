@@ -18,11 +18,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.components import components
-from depotlens.llm.rows import ROW, stored, with_row_key
+from depotlens.llm.rows import ROW, stored, with_stored_row_key
 
 MAX_TRAINING_VECTORS = 10_000  # vectors that the rotations are learned on
 BUCKET_VECTORS = 64  # vectors that a bucket would hold if all were equally full
@@ -116,37 +117,40 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
 
     Two vectors are linked when their cosine reaches ``threshold``; a component's
     id is the least id in it, and the row with that id is kept. Null and zero
-    vectors, those with null or non-finite components and those of another length
-    than most link with nothing. Repeated rows are equal vectors. ``vectors``
-    must read stored files.
+    vectors and those with null or non-finite components link with nothing. Only
+    vectors of one length are compared; up to ``BLOCK_VECTORS`` of a length are all
+    compared with each other. Repeated rows are equal vectors.
     """
-    rows = with_row_key(vectors).select(F.col(ROW).alias("row"), F.col(id_col).cast("long").alias("id"),
+    rows = with_stored_row_key(vectors).select(F.col(ROW).alias("row"), F.col(id_col).cast("long").alias("id"),
                                         F.col(vector_col).cast("array<double>").alias("vector"))
     readable = rows.mapInArrow(_readable, "row long, id long, digest binary, vector binary")
     # one row for each different vector, numbered by its first row
     classes = stored(readable.where("vector is not null").groupBy("digest").agg(
         F.min("row").alias("node"), F.min("id").alias("least_id"), F.count("*").alias("n"),
         F.first("vector").alias("vector")), "vectors")
-    sizes = classes.groupBy(F.length("vector").alias("bytes")).count().orderBy(F.desc("count"), "bytes").first()
-    if sizes is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    usual = classes.where(F.length("vector") == sizes["bytes"])
-    sample = usual.orderBy("digest").limit(MAX_TRAINING_VECTORS).select("vector").toArrow().column(0)
-    bits, tables = table_sizes(sizes["count"], threshold)
-    mean, planes = learn_rotations(_unit(sample), bits * tables)
-    powers = 1 << np.arange(bits)
+    lengths = classes.groupBy(F.length("vector").alias("bytes")).count().where(F.col("count") > BLOCK_VECTORS).collect()
+    learned = {}  # for each vector length with many vectors, which is one for each model that made them
+    for size, count in lengths:
+        sample = classes.where(F.length("vector") == size).orderBy("digest").limit(MAX_TRAINING_VECTORS).select("vector").toArrow().column(0)
+        bits, tables = table_sizes(count, threshold)
+        learned[size] = (bits, tables, *learn_rotations(_unit(sample), bits * tables))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                signs = (_unit(batch.column(2)) - mean) @ planes >= 0
-                codes = (signs.reshape(-1, tables, bits) * powers).sum(axis=2)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int32()))],
+            sizes = pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == size))
+                codes = np.zeros((part.num_rows, 1), np.int64)
+                if size in learned:
+                    bits, tables, mean, planes = learned[size]
+                    signs = (_unit(part.column(2)) - mean) @ planes >= 0
+                    codes = (signs.reshape(-1, tables, bits) * (1 << np.arange(bits))).sum(axis=2)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(codes.tolist(), pa.list_(pa.int32()))],
                                                  names=["node", "n", "vector", "codes"])
 
-    entries = (usual.select("node", "n", "vector").mapInArrow(coded, "node long, n long, vector binary, codes array<int>")
-               .select("*", F.posexplode("codes").alias("table", "key")))
+    entries = (classes.select("node", "n", "vector").mapInArrow(coded, "node long, n long, vector binary, codes array<int>")
+               .select("*", F.posexplode("codes").alias("table", "code"))
+               .withColumn("key", F.length("vector").cast("long") * (1 << 24) + F.col("code")).drop("code"))
     full = (entries.groupBy("table", "key").count().where(F.col("count") > BLOCK_VECTORS)
             .select(F.col("table").alias("t"), F.col("key").alias("k"),
                     F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("parts")))

@@ -2,8 +2,10 @@
 
 import collections
 import hashlib
+import math
 import random
 import re
+import string
 
 import numpy as np
 
@@ -167,3 +169,58 @@ def test_quality_learns_held_out_texts(spark, stored_rows):
     assert quality.train(docs, table.where("false")) is None
     assert quality.score(docs, None).first().score == 0.5
     assert ROW not in docs.columns
+
+
+def test_secrets_of_long_lists(stored_rows):
+    """Time grows with the number of keys, not faster, and positions stay right over many blocks of matches."""
+    rng = random.Random(9)
+    keys = ["AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16)) for _ in range(5000)]
+    row = secret_scan.scan_secrets(stored_rows([(1, " ".join(keys), "s", 0, 0, 0)], SCHEMA)).first()
+    assert row.n_access == 5000
+    assert [s for s in row.spans.split(",") if s.startswith("access")] == [f"access:{21 * i}:{21 * i + 20}" for i in range(5000)]
+
+
+def random_runs_by_force(text):
+    """The battery and its control of false discoveries, one run after the other."""
+    def tail(z):
+        z = min(max(z, -8), 8)
+        return 1 / (1 + math.exp(1.5976 * z + 0.07056 * z ** 3))
+
+    def chance(run):
+        run = run.rstrip("=")
+        letters = next((a for p, a in secret_scan.ENCODINGS if re.fullmatch(p, run)), secret_scan.WIDEST)
+        n, k, codes = len(run), len(letters), [letters.find(c) + 1 for c in run]
+        uniform = (sum(run.count(c) ** 2 for c in letters) * k / n - n - (k - 1)) / math.sqrt(2 * (k - 1) * (n - 1) / n)
+        above = [c > k / 2 for c in codes]
+        expected = 1 + 2 * sum(above) * (n - sum(above)) / n
+        spread = math.sqrt(max((expected - 1) * (expected - 2) / (n - 1), 0.25))
+        changes = 1 + sum(a != b for a, b in zip(above, above[1:]))
+        serial = sum((a - (k + 1) / 2) * (b - (k + 1) / 2) for a, b in zip(codes, codes[1:])) / ((k * k - 1) / 12) / math.sqrt(n - 1)
+        return min(1, 3 * min(tail(uniform), 2 * tail(abs((changes - expected) / spread)), 2 * tail(abs(serial))))
+
+    runs = [m for m in re.finditer(secret_scan.RUN, text) if re.search("[A-Za-z]", m[0])]
+    mean = sum(len(m[0]) for m in runs) / max(len(runs), 1)
+    weighted = sorted((chance(m[0]) * mean / len(m[0]), *m.span()) for m in runs)
+    dismissed = max((i + 1 for i, (p, *_) in enumerate(weighted) if p <= (i + 1) * secret_scan.FALSE_DISMISSALS / len(weighted)), default=0)
+    return sorted(span for _, *span in weighted[dismissed:])
+
+
+def test_random_runs_equal_a_plain_version(stored_rows):
+    rng = random.Random(10)
+    alphabets = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghij", string.ascii_letters + string.digits, string.ascii_letters + "+/"]
+    texts = [" ".join("".join(rng.choices(a, k=rng.randrange(15, 70))) if rng.random() < 0.6 else rng.choice(["ab", "abcdefgh", "xyz-1"]) * 9
+                      for a in rng.choices(alphabets, k=rng.randrange(1, 9))) for _ in range(60)]
+    rows = stored_rows([(i, t, "s", 0, 0, 0) for i, t in enumerate(texts)], SCHEMA)
+    for r in secret_scan.scan_secrets(rows).collect():
+        found = [[int(n) for n in s.split(":")[1:]] for s in r.spans.split(",") if s.startswith("random")]
+        assert found == random_runs_by_force(texts[r.doc_id]), texts[r.doc_id]
+
+
+def test_rows_keep_their_columns_in_the_mix(stored_rows):
+    docs = stored_rows([(i, "w " * (1 + i % 50), f"s{i % 3}", 999, i, i) for i in range(300)], SCHEMA)
+    mixed = mixing.repeat(docs)
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert rows and all(r["size"] == 999 and r["rank"] == r.doc_id for r in rows)
+    taken = {r.doc_id: r.copies for r in mixing.mix(docs).collect()}
+    assert collections.Counter(r.doc_id for r in rows) == {i: n for i, n in taken.items() if n}

@@ -1,5 +1,7 @@
 """Page text and near-duplicate vectors. Pages and vectors are made up for the tests."""
 
+import time
+
 import numpy as np
 
 from depotlens.llm import vector_dedup
@@ -33,6 +35,18 @@ def test_names_around_the_article_do_not_discard_it():
         assert Page(page).text() == "Text", page
 
 
+def test_formulas_and_fallbacks_are_text():
+    assert Page("<article>Energy <math><mi>E</mi><mo>=</mo><mi>mc</mi><mn>2</mn></math> holds<noscript> here</noscript></article>").text() == "Energy E=mc2 holds here"
+
+
+def test_unclosed_markup_takes_no_longer_than_other_text():
+    began = time.process_time()
+    for page in ("1 <b and " * 120_000, "<p>x</p>" + "1 <b and " * 120_000, "<b '" * 250_000, "<b \"> " * 150_000 + ">", "<!-- " * 200_000):
+        Page(page).text()
+    assert time.process_time() - began < 30
+    assert Page("<p>1</p> a <b c").text() == "1 a <b c" and Page("<p>1</p> a <!-- <b> c").text() == "1 a"
+
+
 def test_frame_nodes_stay_where_they_say_something_of_their_own(stored_rows):
     body = "<article><h1>Story {}</h1><div class=body>{}</div></article>"
     pages = [(i, f"http://d.example/{i}", body.format(i, f"Report {i}" if i % 10 == 0 else "For subscribers only")) for i in range(300)]
@@ -64,3 +78,19 @@ def test_vector_links(stored_rows, monkeypatch):
     assert {got[i].component_id for i in (1, *range(200, 220))} == {1} and got[1].n_links == 20
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(900, 906))
     assert vector_dedup.link_vectors(table.where("false")).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(stored_rows, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_VECTORS", 50)
+    rng = np.random.default_rng(7)
+    groups = {4: 30, 16: 90, 24: 120}  # vectors by length; those of 16 and 24 components need codes
+    rows, links, first = [], {}, 0
+    for width, n in groups.items():
+        x = rng.normal(size=(n, width))
+        x[1:9] = x[0] + rng.normal(size=(8, width)) * 0.02
+        unit = x / np.linalg.norm(x, axis=1)[:, None]
+        rows += [(first + i, v.tolist(), 0) for i, v in enumerate(x)]
+        links |= {first + i: int(c) - 1 for i, c in enumerate((unit @ unit.T >= 0.95).sum(axis=1))}
+        first += n
+    got = vector_dedup.link_vectors(stored_rows(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in got} == links
