@@ -27,7 +27,7 @@ BLOCK_IDS = 1 << 20
 FIRST_SYMBOL = 1 << 16  # ids are below it, symbols of rules start at it
 PAIRS_PER_ROUND = 4096
 MIN_PAIR_COUNT = 4  # a rule takes as much room as three symbols
-_BUCKETS = 1 << 18
+_BUCKETS = 1 << 20
 
 BLOCK_SCHEMA = ("shard int, block int, first_id long, n_ids long, doc_ids array<long>, n_tokens array<long>, "
                 "first_symbols array<long>, rules binary, rule_lengths binary, symbols binary")
@@ -46,7 +46,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     n_rules = 0
     all_pairs = False
     while len(symbols) > 1:
-        bucket = (symbols[:-1] * np.uint32(2654435761) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(14)
+        bucket = (symbols[:-1] * np.uint32(2654435761) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(12)
         counts = np.bincount(bucket, minlength=_BUCKETS)
         floor = MIN_PAIR_COUNT if all_pairs else max(MIN_PAIR_COUNT, int(np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
         chosen = (counts >= floor)[bucket]
