@@ -46,10 +46,15 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     n_rules = 0
     all_pairs = False
     while len(symbols) > 1:
-        bucket = (symbols[:-1] * np.uint32(2654435761) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(12)
+        bucket = symbols[:-1] * np.uint32(2654435761)
+        bucket ^= symbols[1:] * np.uint32(2246822519)
+        bucket = (bucket >> np.uint32(12)).astype(np.intp)
         counts = np.bincount(bucket, minlength=_BUCKETS)
-        floor = MIN_PAIR_COUNT if all_pairs else max(MIN_PAIR_COUNT, int(np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
-        chosen = (counts >= floor)[bucket]
+        floor = MIN_PAIR_COUNT
+        if not all_pairs:  # the count that the fullest PAIRS_PER_ROUND buckets reach
+            as_full = np.cumsum(np.bincount(counts)[::-1])[::-1]
+            floor = max(floor, int(np.flatnonzero(as_full >= PAIRS_PER_ROUND)[-1]))
+        chosen = np.take(counts >= floor, bucket)
         chosen[ends[:-1] - 1] = False
         at = np.flatnonzero(chosen)
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
