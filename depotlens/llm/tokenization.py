@@ -10,6 +10,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 
 import numpy as np
 
@@ -82,7 +83,8 @@ class WordEncoder:
             raise ValueError("only word-end BPE tokenizers of up to 65,536 ids work word by word")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
+        self.has_special = re.compile("|".join(special) or r"(?!)").search
         letters = byte_letters()
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(33, 256)}
         self.part_ids: dict[str, bytes] = {}
@@ -90,7 +92,7 @@ class WordEncoder:
 
     def parts(self, word: bytes) -> list[str] | None:
         text = word.decode()
-        if not _PLAIN.fullmatch(text) or any(s in text for s in self.special):
+        if not _PLAIN.fullmatch(text) or self.has_special(text):
             return None
         return _PARTS.findall(text.lower())
 
@@ -118,8 +120,8 @@ class WordEncoder:
             if ids is None:
                 if len(known) >= MAX_CACHED_WORDS // 2:
                     known.clear()
-                tokens = self.model.tokenize(part.translate(self.letters))
-                ids = known[part] = np.array([t.id for t in tokens], "<u2").tobytes()
+                numbers = [t.id for t in self.model.tokenize(part.translate(self.letters))]
+                ids = known[part] = struct.pack(f"<{len(numbers)}H", *numbers)
             out.append(ids)
         return b"".join(out)
 
