@@ -39,24 +39,20 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     ``ends`` holds the position after each document's last id; no pair crosses
     it. Each round takes the most frequent pairs together; where chosen pairs
     overlap, every second one of a run is replaced. Rounds go on until no pair
-    occurs ``MIN_PAIR_COUNT`` times.
+    occurs ``MIN_PAIR_COUNT`` times. After a round that took every frequent
+    pair, only pairs next to its replacements and those it left over can be
+    frequent, so the next round looks at no others.
     """
     symbols = ids.astype(np.uint32)
     rules: list[np.ndarray] = []
     n_rules = 0
     all_pairs = False
+    open_at = None  # where the next frequent pairs can begin; None: anywhere
     while len(symbols) > 1:
-        bucket = symbols[:-1] * np.uint32(2654435761)
-        bucket ^= symbols[1:] * np.uint32(2246822519)
-        bucket = (bucket >> np.uint32(12)).astype(np.intp)
-        counts = np.bincount(bucket, minlength=_BUCKETS)
-        floor = MIN_PAIR_COUNT
-        if not all_pairs:  # the count that the fullest PAIRS_PER_ROUND buckets reach
-            as_full = np.cumsum(np.bincount(counts)[::-1])[::-1]
-            floor = max(floor, int(np.flatnonzero(as_full >= PAIRS_PER_ROUND)[-1]))
-        chosen = np.take(counts >= floor, bucket)
-        chosen[ends[:-1] - 1] = False
-        at = np.flatnonzero(chosen)
+        if open_at is None:
+            at, floor = _full_buckets(symbols, ends, all_pairs)
+        else:
+            at = open_at
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         distinct, which, times = np.unique(pairs, return_inverse=True, return_counts=True)
         frequent = times >= MIN_PAIR_COUNT
@@ -67,20 +63,42 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             continue
         new_symbol = np.cumsum(frequent) - 1 + FIRST_SYMBOL + n_rules
         keep = frequent[which]
-        at, which = at[keep], which[keep]
-        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        keep = (np.arange(len(at)) - run) % 2 == 0
-        at, which = at[keep], which[keep]
+        wanted, which = at[keep], which[keep]
+        run = np.maximum.accumulate(np.where(np.diff(wanted, prepend=-2) > 1, np.arange(len(wanted)), 0))
+        keep = (np.arange(len(wanted)) - run) % 2 == 0
+        at, which = wanted[keep], which[keep]
         symbols[at] = new_symbol[which]
         left = np.ones(len(symbols), bool)
         left[at + 1] = False
         ends = ends - np.searchsorted(at, ends)
         symbols = symbols[left]
+        if floor == MIN_PAIR_COUNT:
+            made, rest = at - np.arange(len(at)), wanted[~keep]
+            open_at = np.unique(np.concatenate([made - 1, made, rest - np.searchsorted(at, rest)]))
+            open_at = open_at[(open_at >= 0) & ~np.isin(open_at, ends - 1)]
         rules.append(distinct[frequent])
         n_rules += int(frequent.sum())
     return symbols, np.concatenate(rules) if rules else np.empty(0, np.uint64), ends
 
 
+def _full_buckets(symbols: np.ndarray, ends: np.ndarray, all_pairs: bool) -> tuple[np.ndarray, int]:
+    """Where pairs begin whose hash bucket is among the fullest, and the least count of those buckets.
+
+    ``all_pairs`` takes every bucket that can hold a frequent pair.
+    """
+    bucket = symbols[:-1] * np.uint32(2654435761)
+    bucket ^= symbols[1:] * np.uint32(2246822519)
+    bucket = (bucket >> np.uint32(12)).astype(np.intp)
+    counts = np.bincount(bucket, minlength=_BUCKETS)
+    floor = MIN_PAIR_COUNT
+    if not all_pairs:  # the count that the fullest PAIRS_PER_ROUND buckets reach
+        as_full = np.cumsum(np.bincount(counts)[::-1])[::-1]
+        floor = max(floor, int(np.flatnonzero(as_full >= PAIRS_PER_ROUND)[-1]))
+    chosen = np.take(counts >= floor, bucket)
+    chosen[ends[:-1] - 1] = False
+    return np.flatnonzero(chosen), floor
+
+
 def expansions(rules: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids behind every symbol of a block, one after another, and where each symbol's begin."""
     starts = np.concatenate([np.arange(FIRST_SYMBOL), FIRST_SYMBOL + np.cumsum(lengths) - lengths])
