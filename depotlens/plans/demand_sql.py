@@ -80,3 +80,26 @@ SELECT b.product_id, CAST(h.h AS INTEGER) AS horizon_days, CAST(k.k AS INTEGER)
        CAST(b.last_date + CAST(k.k AS INTEGER) AS DATE) AS forecast_date, CAST(b.forecast AS DOUBLE) AS forecast
 FROM b CROSS JOIN h CROSS JOIN LATERAL (SELECT UNNEST(RANGE(1, h.h + 1)) AS k) k
 """
+
+HORIZON_FORECAST_BACKTEST_SQL = f"""
+WITH d AS ({DAILY_PRODUCT_DEMAND_SQL}),
+b AS (SELECT MIN(date) AS first_date, MAX(date) AS last_date FROM d),
+o AS (SELECT CAST(UNNEST(generate_series(date_trunc('month', first_date) + INTERVAL 1 MONTH, last_date, INTERVAL 1 MONTH)) AS DATE) AS origin
+      FROM b),
+h AS (SELECT origin, days FROM o, b, (VALUES (7), (30), (90)) t(days) WHERE origin + days <= last_date + 1),
+k AS (SELECT origin, product_id, date, demand, ROW_NUMBER() OVER (PARTITION BY origin, product_id ORDER BY date DESC) AS rn
+      FROM o JOIN d ON date < origin),
+f AS (SELECT h.origin, days, product_id, days * AVG(demand) FILTER (WHERE rn <= days) AS observation_mean,
+             days * AVG(demand) FILTER (WHERE rn <= 7) AS moving_average,
+             days / 30.0 * COALESCE(SUM(demand) FILTER (WHERE date >= h.origin - 30), 0) AS daily_rate
+      FROM k JOIN h ON h.origin = k.origin GROUP BY h.origin, days, product_id),
+a AS (SELECT origin, days, product_id, SUM(demand) AS actual FROM h JOIN d ON date >= origin AND date < origin + days GROUP BY ALL),
+m AS (UNPIVOT (SELECT f.origin, f.days, COALESCE(actual, 0) AS actual, CAST(observation_mean AS DOUBLE) AS observation_mean,
+                      CAST(moving_average AS DOUBLE) AS moving_average, CAST(daily_rate AS DOUBLE) AS daily_rate
+               FROM f LEFT JOIN a ON a.origin = f.origin AND a.days = f.days AND a.product_id = f.product_id)
+      ON observation_mean, moving_average, daily_rate INTO NAME method VALUE forecast)
+SELECT method, CAST(days AS INTEGER) AS horizon_days, origin, COUNT(*) AS products, CAST(SUM(actual) AS BIGINT) AS actual_units,
+       SUM(forecast) AS forecast_units, SUM(ABS(forecast - actual)) / NULLIF(SUM(actual), 0) AS wape,
+       (SUM(forecast) - SUM(actual)) / NULLIF(SUM(actual), 0) AS bias
+FROM m GROUP BY method, days, origin
+"""
