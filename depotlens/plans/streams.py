@@ -42,6 +42,16 @@ def stream_inventory_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
                              "last_update_at timestamp, batch_id int")
 
 
+def stockout_warning_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each stockout warning of the stream was answered by a restock, and which warnings still wait.
+
+    The intake resumes from its checkpoint; late restocks still count, as all accepted events are matched.
+    """
+    root = _root(spark, data_dir)
+    ev.run_intake(spark, data_dir, root)
+    return ev.warning_responses(ev.accepted_events(spark, root))
+
+
 def event_feed(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The newest valid distinct events with the total number of such events."""
     return ev.event_feed(SupplyTables(spark, data_dir).events(), limit)

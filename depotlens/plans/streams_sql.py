@@ -42,3 +42,15 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY occurred_at DESC NULLS LAST, event_id CO
          AS rank, event_id, event_type, occurred_at, entity_id, payload, (SELECT COUNT(*) FROM d) AS total_events
 FROM d QUALIFY rank <= 50
 """
+
+STOCKOUT_WARNING_RESPONSE_SQL = f"""
+WITH {_VALID},
+k AS (SELECT *, TRIM(payload['warehouse_id']) AS w, TRIM(entity_id) AS p FROM d),
+r AS (SELECT w, p, occurred_at AS t FROM k WHERE event_type = 'inventory_update'
+        AND regexp_matches(payload['quantity'], '^\\s*[+-]?\\d+\\s*$') AND TRY_CAST(TRIM(payload['quantity']) AS BIGINT) > 0)
+SELECT event_id, k.w AS warehouse_id, k.p AS product_id, occurred_at AS warned_at, MIN(t) AS restocked_at,
+       (epoch_us(MIN(t)) - epoch_us(occurred_at)) / 3.6e9 AS hours_to_restock
+FROM k LEFT JOIN r ON k.w = r.w AND k.p = r.p AND t >= occurred_at
+WHERE event_type = 'stockout_warning' AND k.w IS NOT NULL AND k.p IS NOT NULL AND occurred_at IS NOT NULL
+GROUP BY event_id, k.w, k.p, occurred_at
+"""

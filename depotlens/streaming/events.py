@@ -13,7 +13,7 @@ dropped.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def accepted_events(spark: SparkSession, root: str) -> DataFrame:
+    """All distinct valid events that the intake has written under ``root``."""
+    return _read_or_empty(spark, f"{root}/events", "event_id string, event_type string, occurred_at timestamp, "
+                          "entity_id string, payload map<string,string>, batch_id int")
+
+
 def stream_summary(spark: SparkSession, root: str) -> DataFrame:
     """Final counters: sum of batch partials plus the rejected rows."""
     counters = _read_or_empty(spark, f"{root}/counters", "processed bigint, alerts bigint, inventory_updates bigint, "
@@ -152,14 +158,18 @@ def hourly_counts(events: DataFrame) -> DataFrame:
         "event_type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
 
 
+def update_quantity() -> Column:
+    """The quantity of an inventory update; null unless it is an integer."""
+    text = F.col("payload")["quantity"]
+    return F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint"))
+
+
 def inventory_deltas(events: DataFrame) -> DataFrame:
     """Net stock change of inventory-update events per (warehouse, product)."""
     p = F.col("payload")
-    qty_text = p["quantity"]
     upd = (distinct_valid_events(events).where(F.col("event_type") == "inventory_update")
            .select(p["warehouse_id"].alias("warehouse_id"), F.trim("entity_id").alias("product_id"),
-                   F.when(qty_text.rlike(INTEGER_TEXT), F.trim(qty_text).try_cast("bigint")).alias("quantity"),
-                   "occurred_at")
+                   update_quantity().alias("quantity"), "occurred_at")
            .where(F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull()
                   & F.col("quantity").isNotNull()))
     return upd.groupBy("warehouse_id", "product_id").agg(
@@ -167,12 +177,37 @@ def inventory_deltas(events: DataFrame) -> DataFrame:
         F.max("occurred_at").alias("last_update_at"))
 
 
+def warning_responses(events: DataFrame) -> DataFrame:
+    """Per stockout warning, the first restock of the same warehouse and product at or after it.
+
+    ``events`` are distinct valid events. Each day of a warehouse and product is
+    searched by itself, then the first restocks of its later days, so a product
+    with very many events is spread over tasks. Warnings still waiting have nulls.
+    """
+    kind = F.col("event_type")
+    restock = (kind == "inventory_update") & (update_quantity() > 0)
+    key = ["warehouse_id", "product_id"]
+    rows = events.where((kind == "stockout_warning") | restock).select(
+        "event_id", F.trim(F.col("payload")["warehouse_id"]).alias("warehouse_id"), F.trim("entity_id").alias("product_id"),
+        "occurred_at", F.to_date("occurred_at").alias("day"), (kind == "stockout_warning").alias("warning"),
+        F.when(restock, F.col("occurred_at")).alias("restock")).na.drop(subset=[*key, "occurred_at"])
+    newer = Window.partitionBy(*key).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*key, "day").agg(F.min("restock").alias("first")).select(
+        *key, "day", F.min("first").over(newer).alias("later"))
+    from_now = Window.partitionBy(*key, "day").orderBy(F.col("occurred_at").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    answered = rows.withColumn("same_day", F.min("restock").over(from_now)).where("warning").join(days, [*key, "day"])
+    restocked = F.coalesce("same_day", "later")
+    hours = (F.unix_micros(restocked) - F.unix_micros("occurred_at")) / 3.6e9
+    return answered.select("event_id", *key, F.col("occurred_at").alias("warned_at"), restocked.alias("restocked_at"),
+                           hours.alias("hours_to_restock"))
+
+
 def event_feed(events: DataFrame, limit: int = 50) -> DataFrame:
     """The ``limit`` newest distinct valid events (nulls last, ties by event_id desc) with the total."""
     distinct = valid_events(events).dropDuplicates(["event_id"])
     order = [F.col("occurred_at").desc_nulls_last(), F.col("event_id").desc()]
     head = distinct.orderBy(*order).limit(limit)
-    from pyspark.sql import Window
     total = distinct.agg(F.count(F.lit(1)).alias("total_events"))
     return (head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "event_id",
                         "event_type", "occurred_at", "entity_id", "payload")

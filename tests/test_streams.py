@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from depotlens.plans import streams as jobs
@@ -9,7 +11,8 @@ from tests.oracle import assert_matches, duck
     (jobs.supply_event_stream, sql.SUPPLY_EVENT_STREAM_SQL),
     (jobs.event_type_hourly_counts, sql.EVENT_TYPE_HOURLY_COUNTS_SQL),
     (jobs.stream_inventory_deltas, sql.STREAM_INVENTORY_DELTAS_SQL),
-], ids=["supply_event_stream", "event_type_hourly_counts", "stream_inventory_deltas"])
+    (jobs.stockout_warning_response, sql.STOCKOUT_WARNING_RESPONSE_SQL),
+], ids=["supply_event_stream", "event_type_hourly_counts", "stream_inventory_deltas", "stockout_warning_response"])
 def test_stream_final_state_and_restart(spark, any_dir, job, query):
     con = duck(any_dir)
     assert_matches(job(spark, any_dir), con, query)
@@ -17,6 +20,27 @@ def test_stream_final_state_and_restart(spark, any_dir, job, query):
     assert_matches(job(spark, any_dir), con, query)
 
 
+def test_late_restock_answers_earlier_warnings(spark, tmp_path):
+    """Events made up for the test: the restocks arrive one run after the warnings, one of them twice."""
+    def arrive(rows):
+        events = spark.createDataFrame([(i, t, dt.datetime(2024, 5, d, h), p, {"warehouse_id": w, "quantity": q}) for i, t, d, h, p, w, q in rows],
+                                       "event_id string, event_type string, occurred_at timestamp_ntz, entity_id string, payload map<string,string>")
+        events.coalesce(1).write.mode("append").parquet(f"{tmp_path}/supply_events.parquet")
+
+    def answers():
+        return {r.event_id: r.hours_to_restock for r in jobs.stockout_warning_response(spark, str(tmp_path)).collect()}
+
+    warning, update = "stockout_warning", "inventory_update"
+    arrive([("w1", warning, 1, 8, "p", "x", None), ("w2", warning, 1, 20, " p", "x ", None), ("w3", warning, 4, 0, "p", "x", None),
+                     ("w4", warning, 1, 8, "p", "y", None), ("w5", warning, 1, 8, None, "y", None), ("u0", update, 1, 7, "p", "x", "5")])
+    assert answers() == {"w1": None, "w2": None, "w3": None, "w4": None}
+    arrive([("u1", update, 3, 20, "p", "x", "2"), ("u2", update, 1, 8, "p", "x", "-4"), ("u3", update, 1, 20, "p", "x", " 7 "),
+                      ("u3", update, 1, 20, "p", "x", " 7 "), ("u4", update, 1, 9, "p", "y", "many")])
+    assert answers() == {"w1": 12.0, "w2": 0.0, "w3": None, "w4": None}
+    arrive([("u5", update, 9, 0, "p", "x", "1")])
+    assert answers() == {"w1": 12.0, "w2": 0.0, "w3": 120.0, "w4": None}
+
+
 def test_event_feed(spark, any_dir):
     cols = ["rank", "event_id", "event_type", "occurred_at", "entity_id", "total_events"]
     assert_matches(jobs.event_feed(spark, any_dir).select(*cols), duck(any_dir),
