@@ -80,6 +80,19 @@ def test_similar_documents_match_all_pairs(stored_rows, monkeypatch):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_linked_sets_share_signatures_whose_number_follows_from_size():
+    rng = np.random.default_rng(3)
+    frequent = np.full(1 << shingle_join.COUNT_BITS, 20, np.uint8)
+    for percent, most in ((90, 0.35), (80, 0.8)):
+        limit = shingle_join.small_set_limit(percent)
+        for size in (10, 49, 50, 99, 100, 111, 300, 2000):
+            one = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+            common = one[np.sort(rng.permutation(size)[:-(-percent * size // 100)])]
+            (a, least_a), (b, least_b) = (shingle_join.signatures(s, frequent, limit, percent) for s in (one, common))
+            assert size < 11 or len(np.intersect1d(a, b)) >= max(least_a, least_b)
+            assert size < 111 or len(a) <= most * size
+
+
 def test_similar_documents_survive_other_file_splits(spark, stored_rows):
     rng = random.Random(4)
     texts = [" ".join(words(rng, 40)) for _ in range(60)]
