@@ -58,3 +58,8 @@ def test_training_scoring_and_summaries(spark, sf_dir):
     assert probs == sorted(probs, reverse=True)
     imp = jobs.stockout_feature_importance(spark, sf_dir).collect()
     assert [r.rank for r in imp] == list(range(1, 9)) and all(r.importance >= 0 for r in imp)
+
+
+def test_labels_read_features_and_demand_from_files(spark, sf_dir):
+    files = jobs._dataset(spark, sf_dir).inputFiles()
+    assert files and not any("order_lines" in f or "stock_snapshots" in f for f in files)
