@@ -120,3 +120,10 @@ def test_outliers_exact_rows(spark):
     got = {r.method: r for r in ops.outlier_summary(df).collect()}
     assert got["iqr"].outliers == 3 and got["robust_z"].outliers == 0  # MAD is 0
     assert got["standard_z"].outliers == 1
+
+
+def test_periods_join_their_series_without_gathering_it(spark):
+    rows = spark.range(40).selectExpr("concat('s', id % 2) series", "timestamp'2024-01-01' + make_dt_interval(id) t", "id * 1.0D y")
+    periods = ops.trend_periods(rows, ["series"])
+    assert "rightHint=(strategy=broadcast)" in periods._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.series: r.n for r in periods.groupBy("series").agg(F.sum("count").alias("n")).collect()} == {"s0": 20, "s1": 20}
