@@ -63,3 +63,11 @@ def test_training_scoring_and_summaries(spark, sf_dir):
 def test_labels_read_features_and_demand_from_files(spark, sf_dir):
     files = jobs._dataset(spark, sf_dir).inputFiles()
     assert files and not any("order_lines" in f or "stock_snapshots" in f for f in files)
+
+
+def test_scoring_reads_the_dataset_that_training_wrote(spark, sf_dir, monkeypatch):
+    built = []
+    make = jobs._dataset
+    monkeypatch.setattr(jobs, "_dataset", lambda *a: built.append(a) or make(*a))
+    jobs.stockout_model_training(spark, sf_dir)
+    assert jobs.stockout_scoring(spark, sf_dir).count() > 0 and len(built) == 1
