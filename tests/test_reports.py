@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from depotlens.operators import reports as ops
+from depotlens.plans import demand, planning, sales
 from depotlens.plans import reports as jobs
 from tests.oracle import assert_matches, duck
 
@@ -45,3 +46,9 @@ def test_dashboard_summary(spark, sf_dir):
     r = row[0]
     want = duck(sf_dir).sql("SELECT COUNT(DISTINCT order_id) FROM order_headers").fetchall()[0][0]
     assert r.orders == want and 0 <= r.forecast_accuracy <= 1 and 0 <= r.plan_service_level <= 1
+
+
+def test_jobs_share_the_demand_of_unchanged_tables(spark, sf_dir, monkeypatch):
+    sales.stored_demand(spark, sf_dir)
+    monkeypatch.setattr(sales, "demand_rows", None)
+    assert planning.newest_forecast(spark, sf_dir).count() > 0 and demand.split_rows(spark, sf_dir).count() > 0
