@@ -11,7 +11,7 @@ import numpy as np
 
 import corpus_pipeline
 from depotlens.llm import exact_dedup, mixing, quality, secret_scan, shingle_join
-from depotlens.llm.rows import ROW, with_row_key
+from depotlens.llm.rows import ROW, stored, with_row_key
 
 SCHEMA = "doc_id long, text string, source string, size int, rank int, node long"
 
@@ -237,3 +237,11 @@ def test_rows_keep_their_columns_in_the_mix(stored_rows):
     assert rows and all(r["size"] == 999 and r["rank"] == r.doc_id for r in rows)
     taken = {r.doc_id: r.copies for r in mixing.mix(docs).collect()}
     assert collections.Counter(r.doc_id for r in rows) == {i: n for i, n in taken.items() if n}
+
+
+def test_signatures_of_sets_are_shuffled_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(shingle_join, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or stored(df, name))
+    clusters = shingle_join._clusters(spark.sql("select id % 5 node, 10L size, 1L needed, id % 7 signature from range(35)"), 80)
+    assert plans[0].split("Physical Plan")[1].count("Exchange") == 1
+    assert {(r.node, r.cluster) for r in clusters.collect()} == {(n, 0) for n in range(5)}
